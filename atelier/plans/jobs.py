@@ -14,7 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from atelier import config, schemas
-from atelier.operators import distribution, enrich, explore, inference, kpi, quality, reliability, state, unify
+from atelier.operators import (
+    distribution,
+    enrich,
+    explore,
+    inference,
+    kpi,
+    models,
+    quality,
+    reliability,
+    state,
+    unify,
+)
 from atelier.plans import publish
 from atelier.plans import unified as unified_plan
 from atelier.session import tune, workspace
@@ -390,3 +401,47 @@ def infer_csv_schema(spark: SparkSession, store: str) -> DataFrame:
     out = workspace(spark, "schemas")
     return inference.inferred_schema_table(spark, inference.infer_and_keep(spark, _landing(spark, store), out))
 
+
+
+# ----------------------------------------------------------------- models
+
+
+def failure_risk_model(spark: SparkSession, store: str) -> DataFrame:
+    """Train the corrective-risk model, store it and the scores; return the scores."""
+    out = workspace(spark, "failure-risk")
+    result = models.failure_risk(
+        _equipment_state(spark, store), _order_state(spark, store), _deduped_interventions(spark, store)
+    )
+    result.model.write().overwrite().save(f"{out}/model")
+    path = overwrite_table(result.scores, out, "equipment_risk_scores")
+    return spark.read.parquet(path)
+
+
+def repair_duration_model(spark: SparkSession, store: str) -> DataFrame:
+    """Choose and train the duration model, store it and the test predictions; return the predictions."""
+    out = workspace(spark, "repair-duration")
+    windows = config.DEFAULT_MODEL_WINDOWS
+    rows = models.duration_rows(
+        _deduped_interventions(spark, store), _order_state(spark, store), _equipment_state(spark, store)
+    )
+    result = models.repair_duration(rows, windows.score_until, windows.train_until)
+    if hasattr(result.model, "write"):
+        result.model.write().overwrite().save(f"{out}/model")
+    else:
+        spark.createDataFrame(
+            [(result.name, "|".join(",".join(level) for level in result.model))], "model string, levels string"
+        ).write.mode("overwrite").parquet(f"{out}/model")
+    path = overwrite_table(result.predictions, out, "duration_predictions")
+    return spark.read.parquet(path)
+
+
+def equipment_maintenance_clusters(spark: SparkSession, store: str) -> DataFrame:
+    """Cluster equipment into maintenance profiles; store the model and return the assignments."""
+    out = workspace(spark, "maintenance-clusters")
+    profile = models.maintenance_profile(
+        _equipment_state(spark, store), _order_state(spark, store), _deduped_interventions(spark, store)
+    )
+    model, assigned = models.maintenance_clusters(profile)
+    model.write().overwrite().save(f"{out}/model")
+    path = overwrite_table(assigned, out, "equipment_profiles")
+    return spark.read.parquet(path)
