@@ -54,19 +54,38 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def _count_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    day, deadline_ms = key
-    if state.hasTimedOut:
-        n, hours = state.get
-        state.remove()
-        yield pd.DataFrame({"day": [day], "interventions": [n], "total_hours": [hours]})
-        return
-    n, hours = state.get if state.exists else (0, 0.0)
-    for pdf in batches:
-        n += len(pdf)
-        hours += float(pdf["duration_hours"].fillna(0.0).sum())
-    state.update((int(n), float(hours)))
-    state.setTimeoutTimestamp(int(deadline_ms))
+def _day_counter():
+    """The per-day state function; a closure, so executors need not import this package."""
+
+    def count_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        day, deadline_ms = key
+        if day is None:
+            for _ in batches:
+                pass
+            return
+        if state.hasTimedOut:
+            n, hours = state.get
+            state.remove()
+            yield pd.DataFrame({"day": [day], "interventions": [n], "total_hours": [hours]})
+            return
+        n, hours = state.get if state.exists else (0, 0.0)
+        seen = False
+        for pdf in batches:
+            kept = pdf[~pdf["_late"].astype(bool)]
+            seen = seen or len(kept) > 0
+            n += len(kept)
+            hours += float(kept["duration_hours"].fillna(0.0).sum())
+        if not seen:
+            return
+        if int(deadline_ms) <= state.getCurrentWatermarkMs():
+            if state.exists:
+                state.remove()
+            yield pd.DataFrame({"day": [day], "interventions": [n], "total_hours": [hours]})
+            return
+        state.update((int(n), float(hours)))
+        state.setTimeoutTimestamp(int(deadline_ms))
+
+    return count_day
 
 
 def start_daily_counts(
@@ -80,17 +99,19 @@ def start_daily_counts(
     event-time timeout of the per-day state detects. Rows without a start are
     ignored. Returns the counting query and the late-row query.
     """
+    # Every row reaches the watermark and the state function, which skips rows
+    # without a start and late rows; a filter here would be pushed below the
+    # watermark and stop rows without a start from advancing the load-time clock.
     timed = stream.withColumn("_event", F.col(schemas.INGESTED_AT).cast("timestamp")).withWatermark(
         "_event", "1 hour"
     )
-    marked = _late(timed.where(F.col("started_at").isNotNull()))
     on_time = (
-        marked.where(~F.col("_late"))
+        _late(timed)
         .withColumn("_deadline_ms", F.unix_millis(F.col("_deadline").cast("timestamp")))
-        .select("day", "_deadline_ms", "duration_hours", "_event")
+        .select("day", "_deadline_ms", "duration_hours", F.coalesce("_late", F.lit(True)).alias("_late"), "_event")
         .groupBy("day", "_deadline_ms")
         .applyInPandasWithState(
-            _count_day,
+            _day_counter(),
             DAILY_SCHEMA,
             "interventions long, total_hours double",
             "append",
@@ -141,18 +162,25 @@ DEDUP_SCHEMA = schemas.struct_type(
 )
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE] + _IV_COLS
-    first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    out = first[_IV_COLS].copy()
-    out["first_ingested_at"] = first[schemas.INGESTED_AT].values
-    yield out
+def _first_keeper():
+    """The per-code state function; a closure over plain column names, so executors need not import this package."""
+    data_cols = list(_IV_COLS)
+    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE] + data_cols
+    loaded = schemas.INGESTED_AT
+
+    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
+        state.update((True,))
+        out = first[data_cols].copy()
+        out["first_ingested_at"] = first[loaded].values
+        yield out
+
+    return keep_first
 
 
 def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -165,7 +193,7 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, once: bool =
         *_IV_COLS, schemas.SOURCE_FILE, schemas.INGESTED_AT
     )
     deduped = keyed.groupBy("intervention_id").applyInPandasWithState(
-        _first_delivery, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+        _first_keeper(), DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
     return (
         _start(deduped, checkpoint, "dedup_interventions", once)
