@@ -540,3 +540,24 @@ def approx_distinct_by_equipment_type(unified: DataFrame) -> DataFrame:
         approx_distinct("work_order_id").alias("approx_work_orders"),
         approx_distinct("intervention_id").alias("approx_interventions"),
     )
+
+
+def equipment_type_cost_trend(unified: DataFrame) -> DataFrame:
+    """Intervention cost and count per equipment type and order-creation quarter, with the change on the previous quarter.
+
+    The window runs per equipment type over its quarters only.
+    """
+    quarter = F.concat(F.year("creation_date").cast("string"), F.lit("-Q"), F.quarter("creation_date").cast("string"))
+    per = (
+        unified.where(costed_rows() & F.col("creation_date").isNotNull())
+        .groupBy("equipment_type", quarter.alias("quarter"))
+        .agg(F.sum("total_cost").alias("_total"), F.count(F.lit(1)).alias("intervention_count"))
+    )
+    prev = F.lag("_total").over(Window.partitionBy("equipment_type").orderBy("quarter"))
+    return per.select(
+        "equipment_type",
+        "quarter",
+        round2("_total").alias("total_cost"),
+        "intervention_count",
+        round2(F.col("_total") - prev).alias("change_on_previous"),
+    ).orderBy(F.col("equipment_type").asc_nulls_first(), "quarter")

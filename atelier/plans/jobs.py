@@ -445,3 +445,21 @@ def equipment_maintenance_clusters(spark: SparkSession, store: str) -> DataFrame
     model.write().overwrite().save(f"{out}/model")
     path = overwrite_table(assigned, out, "equipment_profiles")
     return spark.read.parquet(path)
+
+
+# ----------------------------------------------------------- more reports
+
+
+def work_order_cycle_time(spark: SparkSession, store: str) -> DataFrame:
+    return reliability.work_order_cycle_time(_order_state(spark, store))
+
+
+def technician_open_backlog(spark: SparkSession, store: str) -> DataFrame:
+    return reliability.technician_open_backlog(_order_state(spark, store), AS_OF)
+
+
+def first_time_fix_rate(spark: SparkSession, store: str) -> DataFrame:
+    return reliability.first_time_fix_rate(_order_state(spark, store), _equipment_state(spark, store))
+
+
+equipment_type_cost_trend = _kpi(kpi.equipment_type_cost_trend)
