@@ -9,6 +9,7 @@ others. ``run_refresh`` chains ingestion, the unified rebuild and publishing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -43,20 +44,29 @@ PUBLISH_SCHEMA = T.StructType(
 )
 
 
-def publish_kpis(spark: SparkSession, unified: DataFrame, store: str) -> tuple[DataFrame, dict]:
+def publish_kpis(
+    spark: SparkSession, unified: DataFrame, store: str, parallelism: int = 4
+) -> tuple[DataFrame, dict]:
     """Write every KPI table; returns (kpi_name, row_count) rows and the errors by KPI.
 
-    A KPI that fails is reported with a NULL row count and its error; the
-    tables already written stay in place.
+    The KPI jobs are independent and small, so up to ``parallelism`` of them
+    are submitted at once and Spark's scheduler interleaves their tasks. A KPI
+    that fails is reported with a NULL row count and its error; the tables
+    already written stay in place.
     """
-    counts, errors = [], {}
-    for name, compute in KPIS.items():
+
+    def run(item):
+        name, compute = item
         try:
             path = overwrite_table(compute(unified), store, name)
-            counts.append((name, spark.read.parquet(path).count()))
+            return name, spark.read.parquet(path).count(), None
         except Exception as exc:
-            errors[name] = exc
-            counts.append((name, None))
+            return name, None, exc
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, KPIS.items()))
+    errors = {name: exc for name, _, exc in results if exc is not None}
+    counts = [(name, count) for name, count, _ in results]
     return spark.createDataFrame(counts, PUBLISH_SCHEMA), errors
 
 
