@@ -274,16 +274,47 @@ def start_enrichment(
 
 _WO_COLS = schemas.data_columns(schemas.WORK_ORDERS)
 
+DELTA_SCHEMA = "equipment_id string, creation_date date, delta long"
+ORDER_STATE_SCHEMA = "t string, f string, equipment_id string, creation_date date, is_open boolean"
 
-def _version(df: DataFrame) -> DataFrame:
-    return df.select(
-        "work_order_id",
-        F.struct(
-            F.col(schemas.INGESTED_AT).alias("_t"),
-            F.col(schemas.SOURCE_FILE).alias("_f"),
-            *[F.col(c) for c in _WO_COLS],
-        ).alias("v"),
-    )
+
+def _order_tracker():
+    """Per-order state function; a closure over plain names, so executors need not import this package.
+
+    The state keeps the order's current version (load time and source file)
+    and what it contributes: its equipment, creation date and whether it is
+    open. A newer version emits -1 for the old contribution and +1 for the
+    new one. Within a batch the newest row wins by (load time, source file,
+    data columns), NULL lowest; across batches the load time and file decide,
+    since one file never spans two batches.
+    """
+    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE] + list(_WO_COLS)
+    loaded, source = schemas.INGESTED_AT, schemas.SOURCE_FILE
+
+    def stamp(value) -> str:
+        return "" if value is None or pd.isna(value) else pd.Timestamp(value).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        new = rows.sort_values(order, na_position="first", kind="mergesort").iloc[-1]
+        version = (stamp(new[loaded]), "" if pd.isna(new[source]) else str(new[source]))
+        out = []
+        if state.exists:
+            t, f, old_eq, old_created, old_open = state.get
+            if version <= (t, f):
+                return
+            if old_open and old_eq is not None:
+                out.append((old_eq, old_created, -1))
+        is_open = bool(new["_open"])
+        eq = None if pd.isna(new["equipment_id"]) else new["equipment_id"]
+        created = None if pd.isna(new["creation_date"]) else new["creation_date"]
+        state.update((version[0], version[1], eq, created, is_open))
+        if is_open and eq is not None:
+            out.append((eq, created, 1))
+        if out:
+            yield pd.DataFrame(out, columns=["equipment_id", "creation_date", "delta"])
+
+    return track
 
 
 def open_orders_by_equipment(order_versions: DataFrame) -> DataFrame:
@@ -304,24 +335,52 @@ def start_open_orders(
 ) -> StreamingQuery:
     """Track open orders per equipment as new order versions arrive.
 
-    Each batch merges its latest version per order into a per-order state
-    table (a new version folder per batch, derived from the previous one, so a
-    replayed batch rewrites the same folder), then rewrites the per-equipment
-    result. An order closed or cancelled by a later version stops counting.
+    Per-order state lives in the streaming state store and yields +1/-1
+    changes per (equipment, creation day). Each batch folds its changes into a
+    count table keyed by (equipment, creation day) — bounded by the calendar,
+    not by the number of orders — written as a new version per batch id, so a
+    replayed batch rewrites the same folder; the per-equipment result is then
+    rewritten from it. An order closed or cancelled by a later version stops
+    counting.
     """
+    open_ = F.col("completion_date").isNull() & ~F.coalesce(
+        F.col("status") == F.lit(config.STATUS_CANCELLED), F.lit(False)
+    )
+    deltas = (
+        stream.where(F.col("work_order_id").isNotNull())
+        .select(*_WO_COLS, schemas.SOURCE_FILE, schemas.INGESTED_AT, open_.alias("_open"))
+        .groupBy("work_order_id")
+        .applyInPandasWithState(
+            _order_tracker(), DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    count_schema = T.StructType(
+        [
+            T.StructField("equipment_id", T.StringType()),
+            T.StructField("creation_date", T.DateType()),
+            T.StructField("open_orders", T.LongType()),
+        ]
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _version(batch.where(F.col("work_order_id").isNotNull()))
+        changes = batch.groupBy("equipment_id", "creation_date").agg(F.sum("delta").alias("open_orders"))
         previous = _previous_version(spark, state_path, batch_id)
         if previous is not None:
-            fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(previous))
-        merged = fresh.groupBy("work_order_id").agg(F.max("v").alias("v"))
+            changes = changes.unionByName(spark.read.schema(count_schema).parquet(previous))
+        counts = (
+            changes.groupBy("equipment_id", "creation_date")
+            .agg(F.sum("open_orders").cast("long").alias("open_orders"))
+            .where(F.col("open_orders") != 0)
+        )
         target = f"{state_path}/v{batch_id:012d}"
-        merged.write.mode("overwrite").parquet(target)
-        stored = spark.read.schema(merged.schema).parquet(target)
-        open_orders_by_equipment(stored).write.mode("overwrite").parquet(out_path)
+        counts.write.mode("overwrite").parquet(target)
+        stored = spark.read.schema(count_schema).parquet(target)
+        stored.groupBy("equipment_id").agg(
+            F.sum("open_orders").cast("long").alias("open_orders"),
+            F.min("creation_date").alias("oldest_open_creation"),
+        ).write.mode("overwrite").parquet(out_path)
 
-    return _start(stream, checkpoint, "open_orders", once).foreachBatch(merge).start()
+    return _start(deltas, checkpoint, "open_orders", once).foreachBatch(merge).start()
 
 
 def _previous_version(spark: SparkSession, state_path: str, batch_id: int) -> str | None:
