@@ -13,6 +13,7 @@ operators in :mod:`atelier.operators` take it as an argument for other runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from atelier import config, schemas
 from atelier.operators import (
     distribution,
@@ -286,20 +287,30 @@ def late_arrival_report(spark: SparkSession, store: str) -> DataFrame:
 # ---------------------------------------------------------- current state
 
 
+MERGE_CUTOFF = "2025-01-01 00:00:00"
+
+
+def _merged_state(spark: SparkSession, df: DataFrame, entity: str, out: str, name: str) -> DataFrame:
+    """Build a current-state table from rows loaded before the cutoff, then merge the later rows into it."""
+    cut = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
+    first = overwrite_table(state.merge_latest(None, df.where(F.col(schemas.INGESTED_AT) < cut), entity), out, f"{name}_v1")
+    stored = spark.read.parquet(first)
+    merged = state.merge_latest(stored, df.where(~(F.col(schemas.INGESTED_AT) < cut)), entity)
+    return spark.read.parquet(overwrite_table(merged, out, f"{name}_v2"))
+
+
 def latest_equipment_state(spark: SparkSession, store: str) -> DataFrame:
-    """Merge the equipment rows into a new current-state table and return its published columns."""
+    """Merge the equipment rows into a current-state table and return its published columns."""
     out = workspace(spark, "equipment-state")
-    merged = state.merge_latest(None, base(spark, store).equipments, schemas.EQUIPMENTS)
-    path = overwrite_table(merged, out, "equipment_state")
-    return state.current_state_view(spark.read.parquet(path), schemas.EQUIPMENTS)
+    merged = _merged_state(spark, base(spark, store).equipments, schemas.EQUIPMENTS, out, "equipment_state")
+    return state.current_state_view(merged, schemas.EQUIPMENTS)
 
 
 def latest_work_order_state(spark: SparkSession, store: str) -> DataFrame:
-    """Merge the work-order rows into a new current-state table and return its published columns."""
+    """Merge the work-order rows into a current-state table and return its published columns."""
     out = workspace(spark, "work-order-state")
-    merged = state.merge_latest(None, base(spark, store).work_orders, schemas.WORK_ORDERS)
-    path = overwrite_table(merged, out, "work_order_state")
-    return state.current_state_view(spark.read.parquet(path), schemas.WORK_ORDERS)
+    merged = _merged_state(spark, base(spark, store).work_orders, schemas.WORK_ORDERS, out, "work_order_state")
+    return state.current_state_view(merged, schemas.WORK_ORDERS)
 
 
 def dedupe_interventions(spark: SparkSession, store: str) -> DataFrame:
@@ -310,11 +321,15 @@ def dedupe_interventions(spark: SparkSession, store: str) -> DataFrame:
 
 
 def equipment_status_history(spark: SparkSession, store: str) -> DataFrame:
-    """Write the status-history table and return it."""
+    """Build the status history from rows loaded before the cutoff, merge the later rows, return the table."""
     out = workspace(spark, "status-history")
-    history = state.equipment_status_history(base(spark, store).equipments)
-    path = overwrite_table(history, out, "equipment_status_history")
-    return spark.read.parquet(path)
+    rows = base(spark, store).equipments
+    cut = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
+    old, new = rows.where(F.col(schemas.INGESTED_AT) < cut), rows.where(~(F.col(schemas.INGESTED_AT) < cut))
+    first = spark.read.parquet(overwrite_table(state.equipment_status_history(old), out, "status_history_v1"))
+    current = state.latest_versions(old, schemas.EQUIPMENTS)
+    merged = state.merge_status_history(first, current, new)
+    return spark.read.parquet(overwrite_table(merged, out, "status_history_v2"))
 
 
 # ------------------------------------------------------------ reliability

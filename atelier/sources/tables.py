@@ -40,8 +40,18 @@ def typed(df: DataFrame, entity: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def is_catalog_store(store: str) -> bool:
+    """A store without a path separator or scheme names a catalog database (``catalog.schema`` or ``schema``)."""
+    return "/" not in store and ":" not in store
+
+
 def read_base_table(spark: SparkSession, store: str, entity: str) -> DataFrame:
-    """One base table, typed. Reading with the declared schema also works on an empty table folder."""
+    """One base table, typed, from a folder store or a catalog database.
+
+    Reading a folder with the declared schema also works on an empty table folder.
+    """
+    if is_catalog_store(store):
+        return typed(spark.read.table(f"{store}.{entity}"), entity)
     df = spark.read.schema(schemas.base_schema(entity)).parquet(table_path(store, entity))
     return typed(df, entity)
 
