@@ -1,9 +1,10 @@
 """Distributions: exact and approximate percentiles, robust outliers, distinct estimates.
 
-Exact percentiles are computed from (group, value) frequencies: a group with
-a third of all rows contributes one row per distinct value, and Spark's
-``percentile`` with a frequency column interpolates at position (n - 1) * p.
-Approximate measures use fixed-size sketches (GK summaries, HLL).
+Exact percentiles are rank-based: values are counted per (group, value),
+numbered by a distributed running count, and the rows at the target ranks
+are looked up, so neither a dominant group nor a continuous value domain is
+held in one task. Approximate measures use fixed-size sketches (GK summaries,
+HLL).
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions import month_text, round2
+from atelier.operators.ranking import global_running_total
+from atelier.session import materialize
 from atelier.operators.kpi import approx_distinct
 
 LEVELS = (0.5, 0.9, 0.99)
@@ -21,15 +24,87 @@ def _frequencies(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_freq"))
 
 
-def exact_percentiles(df: DataFrame, key: str, value: str, levels=LEVELS) -> DataFrame:
-    """n and the exact linear-interpolation percentiles of ``value`` per ``key`` (NULL a group)."""
-    q = F.percentile(F.col(value), F.array(*[F.lit(p) for p in levels]), F.col("_freq"))
+# Distinct values per group up to which a group's value counts are held in one
+# aggregation buffer; beyond it the rank-based method is used.
+MAX_VALUES_IN_BUFFER = 1_000_000
+
+
+def exact_percentiles(
+    df: DataFrame, key: str, value: str, levels=LEVELS, max_values_in_buffer: int = MAX_VALUES_IN_BUFFER
+) -> DataFrame:
+    """n and the exact linear-interpolation percentiles of ``value`` per ``key`` (NULL a group).
+
+    The p-quantile of a group's n sorted values x0..x(n-1) sits at h = (n-1)p:
+    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).
+
+    Values are first counted per (key, value). When no group has more than
+    ``max_values_in_buffer`` distinct values (checked with one aggregation),
+    Spark's ``percentile`` with a frequency column interpolates from those
+    counts, holding at most that many entries per group. Otherwise the
+    rank-based method runs, which holds no group in one task or buffer.
+    """
+    freq = materialize(_frequencies(df, key, value), "value-counts")
+    widest = freq.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_values_in_buffer:
+        q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in levels]), F.col("_freq"))
+        names = [f"p{round(p * 100)}" for p in levels]
+        return (
+            freq.groupBy(key)
+            .agg(F.sum("_freq").cast("long").alias("n"), q.alias("_q"))
+            .select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+        )
+    return percentiles_by_rank(freq, key, value, levels)
+
+
+def percentiles_by_rank(freq: DataFrame, key: str, value: str, levels=LEVELS) -> DataFrame:
+    """Exact percentiles from (key, value, _freq) counts without gathering any group.
+
+    The counts are numbered by a distributed running count in (key, value)
+    order, and the two rows around each target rank are found by joining a
+    small table of targets (groups x levels x 2) on the key and the rank
+    interval.
+    """
+    ranked = global_running_total(
+        freq,
+        [F.col(key).asc_nulls_first(), F.col(value).asc()],
+        "_freq",
+        rank_col="_row",
+        total_col="_upto",
+    ).withColumn("_from", F.col("_upto") - F.col("_freq"))
+    groups = ranked.groupBy(key).agg(F.sum("_freq").cast("long").alias("n"), F.min("_from").alias("_start"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(levels)])
+    targets = (
+        groups.select(key, "n", "_start", F.explode(wanted).alias("_lv"))
+        .select(key, "n", "_start", F.col("_lv.i").alias("_i"), ((F.col("n") - 1) * F.col("_lv.p")).alias("_h"))
+        .withColumn("_lo", F.floor("_h"))
+        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("n") - 1))
+        .select(
+            F.col(key).alias("_key"),
+            "n",
+            "_i",
+            (F.col("_h") - F.col("_lo")).alias("_frac"),
+            F.explode(
+                F.array(
+                    F.struct(F.lit(0).alias("side"), (F.col("_start") + F.col("_lo")).alias("rank")),
+                    F.struct(F.lit(1).alias("side"), (F.col("_start") + F.col("_hi")).alias("rank")),
+                )
+            ).alias("_t"),
+        )
+    )
+    hits = ranked.join(
+        targets,
+        ranked[key].eqNullSafe(targets["_key"])
+        & (F.col("_t.rank") >= F.col("_from"))
+        & (F.col("_t.rank") < F.col("_upto")),
+        "inner",
+    )
+    per_level = hits.groupBy("_key", "n", "_i", "_frac").agg(
+        F.max(F.when(F.col("_t.side") == 0, F.col(value))).alias("_x0"),
+        F.max(F.when(F.col("_t.side") == 1, F.col(value))).alias("_x1"),
+    ).withColumn("_q", F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0")))
     names = [f"p{round(p * 100)}" for p in levels]
-    return (
-        _frequencies(df, key, value)
-        .groupBy(key)
-        .agg(F.sum("_freq").cast("long").alias("n"), q.alias("_q"))
-        .select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+    return per_level.groupBy(F.col("_key").alias(key), "n").agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
 
 
@@ -64,22 +139,26 @@ def cost_outliers_by_type(interventions: DataFrame, threshold: float = 5.0) -> D
     """Interventions whose total cost has a robust z-score above ``threshold`` within their type.
 
     The score is (cost - median) / MAD, with the median absolute deviation.
-    Medians come from per-value frequencies, so they stay exact and skew-safe;
-    the per-type statistics join back as one row per type.
+    Both medians are exact and rank-based (see :func:`exact_percentiles`), so
+    a dominant type is never gathered into one task; the per-type statistics
+    join back as one row per type.
     """
-    costed = interventions.where(
-        F.col("parts_cost").isNotNull() & F.col("labor_cost").isNotNull()
-    ).withColumn("total_cost", F.col("parts_cost") + F.col("labor_cost"))
-    freq = _frequencies(costed, "intervention_type", "total_cost")
-    medians = freq.groupBy("intervention_type").agg(
-        F.percentile("total_cost", F.lit(0.5), F.col("_freq")).alias("median_cost")
+    costed = materialize(
+        interventions.where(F.col("parts_cost").isNotNull() & F.col("labor_cost").isNotNull())
+        .select("intervention_id", "intervention_type", (F.col("parts_cost") + F.col("labor_cost")).alias("total_cost")),
+        "costed-interventions",
+    )
+    medians = exact_percentiles(costed, "intervention_type", "total_cost", levels=(0.5,)).select(
+        F.col("intervention_type").alias("_type"), F.col("p50").alias("median_cost")
     )
-    m = medians.withColumnRenamed("intervention_type", "_type")
+    deviations = costed.join(
+        medians, costed.intervention_type.eqNullSafe(medians._type), "inner"
+    ).select("intervention_type", "median_cost", F.abs(F.col("total_cost") - F.col("median_cost")).alias("_dev"))
     mads = (
-        freq.join(m, freq.intervention_type.eqNullSafe(m._type), "inner")
-        .withColumn("_dev", F.abs(F.col("total_cost") - F.col("median_cost")))
-        .groupBy("intervention_type", "median_cost")
-        .agg(F.percentile("_dev", F.lit(0.5), F.col("_freq")).alias("mad_cost"))
+        exact_percentiles(deviations, "intervention_type", "_dev", levels=(0.5,))
+        .select(F.col("intervention_type").alias("_t2"), F.col("p50").alias("mad_cost"))
+        .join(medians, F.col("_t2").eqNullSafe(F.col("_type")), "inner")
+        .select(F.col("_type").alias("intervention_type"), "median_cost", "mad_cost")
         .where(F.col("mad_cost") > 0)
     )
     z = (F.col("total_cost") - F.col("median_cost")) / F.col("mad_cost")

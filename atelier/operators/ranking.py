@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atelier.session import shared_dir
+from atelier.session import workspace
 
 _PART = "_range_part"
 
@@ -30,17 +30,15 @@ def global_running_total(
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
     deterministic. ``grand_col``, if given, receives the sum over all rows.
-    The range-partitioned input is checkpointed to the shared
-    folder so that both passes see the same partition bounds.
+    The range-partitioned rows are written once to a new folder in the shared
+    work folder, with their partition number, so both passes see the same
+    partition bounds and the input is computed only once.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    path = workspace(spark, "ranked")
+    df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     inside = Window.partitionBy(_PART).orderBy(*order)
     local = ranged.withColumns(
         {

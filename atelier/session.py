@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution settings that the joins and aggregations rely on: runtime
 # broadcast of small join sides (by measured size), skewed-partition splitting
@@ -60,3 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/atelier/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared work folder and read it back.
+
+    Multi-pass operators call this on the input they read several times: the
+    plan runs once, later passes read the stored rows, and the lineage is cut
+    on storage that survives the loss of an executor.
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
