@@ -40,7 +40,8 @@ def test_rows_per_kept_order(tables, unified):
     equipment_rows = tables.equipments.groupBy("equipment_id").agg(F.count(F.lit(1)).alias("m"))
     work_rows = tables.interventions.groupBy("work_order_id").agg(F.count(F.lit(1)).alias("k"))
     expected = (
-        tables.work_orders.select("work_order_id", "equipment_id")
+        tables.work_orders.where(F.col("work_order_id").isNotNull())
+        .select("work_order_id", "equipment_id")
         .join(equipment_rows, "equipment_id")
         .groupBy("work_order_id")
         .agg(F.sum("m").alias("pairs"))
