@@ -87,3 +87,42 @@ def test_enrichment_keeps_every_row(spark, small, scratch):
     streams.start_enrichment(stream, orders, equipment, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() == table.count()
+
+
+def test_restart_from_checkpoint_counts_once(spark, small, scratch):
+    """Stop after the early months, add the rest, resume: same result as one run."""
+    import shutil
+
+    full = f"{scratch}/all"
+    stream, table = replay(spark, small, schemas.INTERVENTIONS, full, flush=True)
+    batches = sorted(os.listdir(full))
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    half = [b for b in batches if b.startswith("batch=")][:10]
+    for b in half:
+        shutil.copytree(f"{full}/{b}", f"{feed}/{b}")
+    source = spark.readStream.schema(schemas.base_schema(schemas.INTERVENTIONS).add("batch", "string")).option(
+        "maxFilesPerTrigger", 1
+    )
+    for round_ in (1, 2):
+        if round_ == 2:
+            for b in batches:
+                if b.startswith("batch=") and b not in half:
+                    shutil.copytree(f"{full}/{b}", f"{feed}/{b}")
+        s = source.parquet(feed).drop("batch")
+        counts, late = streams.start_daily_counts(s, f"{scratch}/daily", f"{scratch}/late", f"{scratch}/ck")
+        counts.awaitTermination()
+        late.awaitTermination()
+        streams.start_dedup(s, f"{scratch}/dedup", f"{scratch}/ck_dedup").awaitTermination()
+    got = streams.daily_counts_result(spark, f"{scratch}/daily", f"{scratch}/late")
+    day = F.to_date("started_at")
+    is_late = F.col(schemas.INGESTED_AT) > F.date_add(day, 8).cast("timestamp_ntz")
+    want = (
+        table.where(F.col("started_at").isNotNull())
+        .groupBy(day.alias("day"))
+        .agg(F.count_if(~is_late).alias("interventions"), F.count_if(is_late).alias("late_rows"))
+    )
+    assert _rows(got, ["day", "interventions", "late_rows"]) == _rows(want, ["day", "interventions", "late_rows"])
+    dedup = spark.read.schema(streams.DEDUP_SCHEMA).parquet(f"{scratch}/dedup")
+    assert dedup.count() == dedup.select("intervention_id").distinct().count()
+    assert dedup.count() == table.where(F.col("intervention_id").isNotNull()).select("intervention_id").distinct().count()
