@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the exact-result queries return.
+"""Independent SQL statements (DuckDB dialect) of what the exact-result queries return.
 
 Each ``<name>.sql`` file is an independent statement of one query over the
 base tables registered as views under their own names. ``{{other}}`` inlines
@@ -17,7 +17,7 @@ _REF = re.compile(r"\{\{(\w+)\}\}")
 
 
 def names() -> list[str]:
-    """Names of the reference statements that describe a published query."""
+    """Names of the statements that describe a published query."""
     helpers = {"enriched_equipment", "enriched_work_orders", "enriched_interventions", "maintenance_unified"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in helpers)
 

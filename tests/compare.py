@@ -61,7 +61,7 @@ def diff_rows(spark_rows, duck_rows, limit: int = 5) -> list[str]:
         problems.append(f"row count {len(a)} != {len(b)}")
     for x, y in zip(a, b):
         if len(x) != len(y) or not all(same_value(p, q) for p, q in zip(x, y)):
-            problems.append(f"spark {x} != reference {y}")
+            problems.append(f"spark {x} != duckdb {y}")
             if len(problems) >= limit:
                 break
     return problems
