@@ -1,4 +1,4 @@
-"""Row-multiset comparison between Spark results and DuckDB reference results."""
+"""Row-multiset comparison between Spark results and DuckDB results."""
 
 from __future__ import annotations
 
