@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from atelier import config
 from atelier.functions import score
+from atelier.operators.distribution import exact_percentiles
 
 
 def _day(value) -> Column:
@@ -188,11 +189,10 @@ def duration_rows(interventions: DataFrame, order_state: DataFrame, equipment_st
 
 
 def _medians(rows: DataFrame, keys: list[str]) -> DataFrame:
-    freq = rows.groupBy(*keys, "duration_hours").agg(F.count(F.lit(1)).alias("_n"))
-    return freq.groupBy(*keys).agg(
-        F.percentile("duration_hours", F.lit(0.5), F.col("_n")).alias("_median"),
-        F.sum("_n").alias("_support"),
-    )
+    """Exact median duration and row count per combination of ``keys`` (NULL a value of its own)."""
+    packed = rows.select(F.struct(*keys).alias("_seg"), "duration_hours")
+    med = exact_percentiles(packed, "_seg", "duration_hours", levels=(0.5,))
+    return med.select(*[F.col(f"_seg.{k}").alias(k) for k in keys], F.col("p50").alias("_median"), F.col("n").alias("_support"))
 
 
 def _median_predict(train: DataFrame, rows: DataFrame, levels: list[list[str]], min_support: int) -> DataFrame:
@@ -200,7 +200,8 @@ def _median_predict(train: DataFrame, rows: DataFrame, levels: list[list[str]],
 
     Rows matching no level get the overall training median.
     """
-    overall = train.agg(F.percentile("duration_hours", F.lit(0.5))).first()[0]
+    whole = train.select(F.lit(1).alias("_all"), "duration_hours")
+    overall = exact_percentiles(whole, "_all", "duration_hours", levels=(0.5,)).first().p50
     out = rows
     for i, keys in enumerate(levels):
         med = _medians(train, keys).where(F.col("_support") >= min_support)
