@@ -351,8 +351,9 @@ def corrective_failure_sessions(spark: SparkSession, store: str) -> DataFrame:
 
 def equipment_availability(spark: SparkSession, store: str) -> DataFrame:
     period = config.DEFAULT_PERIOD
+    equipment_codes = base(spark, store).equipments.where(F.col("equipment_id").isNotNull()).select("equipment_id").distinct()
     return reliability.equipment_availability(
-        _equipment_state(spark, store),
+        equipment_codes,
         _order_state(spark, store),
         _deduped_interventions(spark, store),
         period.start,
