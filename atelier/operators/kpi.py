@@ -61,12 +61,17 @@ def _desc_then_key(measure: str, *keys: str) -> list[Column]:
 # ------------------------------------------------------------ on-time rate
 
 
-def on_time_rate(unified: DataFrame) -> DataFrame:
+def on_time_rate(unified: DataFrame, grain: str = "rows") -> DataFrame:
     """Completed rows, rows not delayed, their percentage and the mean signed delay.
 
     A NULL delay (no planned date) counts as on time. With no completed rows
-    the result is 0, NULL, NULL, NULL.
+    the result is 0, NULL, NULL, NULL. ``grain="work_order"`` counts each
+    completed order once instead (see :func:`on_time_rate_by_work_order`).
     """
+    if grain == "work_order":
+        return on_time_rate_by_work_order(unified)
+    if grain != "rows":
+        raise ValueError(f"grain must be 'rows' or 'work_order', not {grain!r}")
     kept = unified.where(completed_with_date())
     return kept.agg(
         F.count(F.lit(1)).alias("completed_rows"),

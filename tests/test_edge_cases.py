@@ -53,6 +53,7 @@ def test_unified_rows(unified):
 def test_on_time_rate(unified):
     assert rows(kpi.on_time_rate(unified)) == [(5, 4, 80.0, 1.0)]
     assert rows(kpi.on_time_rate_by_work_order(unified)) == [(3, 2, 66.67, 2.0)]
+    assert rows(kpi.on_time_rate(unified, grain="work_order")) == [(3, 2, 66.67, 2.0)]
 
 
 def test_mttr_and_cost(unified):
