@@ -70,3 +70,63 @@ def global_running_total(
         .withColumns(added)
         .drop(_PART, "_local_rank", "_local_total", "_rank_offset", "_total_offset", "_grand_total")
     )
+
+
+def run_starts(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    time_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows that open a run of equal ``value`` (NULL equal to NULL) per ``key`` in ``order``, with the next opening.
+
+    Adds ``_next_time``: ``time_col`` of the next opening row of the same key
+    (NULL for the last run). ``order`` columns sort ascending with NULL first
+    and must make rows of a key distinct.
+
+    Rows are range-partitioned by (key, order), so a key with a third of all
+    rows spreads over many partitions. Changes are found inside each
+    partition; the first row of a partition compares with the last value of
+    the same key in the nearest earlier partition, and the last opening of a
+    partition takes the first opening of the nearest later one. Those lookups
+    run on tables with one row per (partition, key).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
+    path = workspace(spark, "runs")
+    df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    rank = F.struct(*[F.col(c) for c in order])
+
+    inside = Window.partitionBy(_PART, key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = ranged.withColumns({"_rn": F.row_number().over(inside), "_prev": F.lag(value).over(inside)})
+    per_part = ranged.groupBy(_PART, key).agg(F.max_by(value, rank).alias("_last"))
+    along = Window.partitionBy(key).orderBy(_PART)
+    edges = per_part.select(
+        _PART, key, F.lag("_last").over(along).alias("_before"), F.lag(_PART).over(along).isNotNull().alias("_has_before")
+    )
+    first_row = F.col("_rn") == 1
+    opens = (~first_row & ~F.col(value).eqNullSafe(F.col("_prev"))) | (
+        first_row & (~F.col("_has_before") | ~F.col(value).eqNullSafe(F.col("_before")))
+    )
+    starts = local.join(edges, [_PART, key], "inner").where(opens).drop("_rn", "_prev", "_before", "_has_before")
+
+    starts = starts.withColumn("_next_local", F.lead(time_col).over(inside))
+    firsts = starts.groupBy(_PART, key).agg(F.min_by(time_col, rank).alias("_first"))
+    later = (
+        per_part.select(_PART, key)
+        .join(firsts, [_PART, key], "left")
+        .withColumn(
+            "_next_part",
+            F.first("_first", ignorenulls=True).over(along.rowsBetween(1, Window.unboundedFollowing)),
+        )
+        .select(_PART, key, "_next_part")
+    )
+    return (
+        starts.join(later, [_PART, key], "inner")
+        .withColumn("_next_time", F.coalesce(F.col("_next_local"), F.col("_next_part")))
+        .drop(_PART, "_next_local", "_next_part")
+    )

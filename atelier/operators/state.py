@@ -13,10 +13,11 @@ row per delivery, and the result does not depend on row order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import schemas
+from atelier.operators.ranking import run_starts
 
 LAST_SOURCE_FILE = "last_source_file"
 
@@ -91,21 +92,20 @@ def dedupe_interventions(interventions: DataFrame) -> DataFrame:
 def _status_runs(rows: DataFrame) -> DataFrame:
     """Periods of equal consecutive status per equipment, from ordered version rows.
 
-    ``rows`` has equipment_id, status, _t (time), and the ordering columns.
-    The window is per equipment over its deliveries only.
+    ``rows`` has equipment_id, status, _t (time), _f (file) and the data
+    columns. Run openings are found with a range-partitioned scan (see
+    :func:`atelier.operators.ranking.run_starts`), so an equipment with a
+    third of all deliveries is not gathered into one task.
     """
-    order = [F.col("_t"), F.col("_f")] + [F.col(c) for c in schemas.data_columns(schemas.EQUIPMENTS)]
-    w = Window.partitionBy("equipment_id").orderBy(*order)
-    starts = rows.withColumns(
-        {"_rn": F.row_number().over(w), "_prev": F.lag("status").over(w)}
-    ).where((F.col("_rn") == 1) | ~F.col("status").eqNullSafe(F.col("_prev")))
-    w2 = Window.partitionBy("equipment_id").orderBy(*order)
+    order = ["_t", "_f"] + schemas.data_columns(schemas.EQUIPMENTS)
+    starts = run_starts(rows.where(F.col("equipment_id").isNotNull()), "equipment_id", order, "status", "_t")
     return starts.select(
         "equipment_id",
         "status",
         F.col("_t").alias("valid_from"),
-        F.lead("_t").over(w2).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        F.col("_next_time").alias("valid_to"),
+        F.col("_next_time").isNull().alias("is_current"),
+    )
 
 
 def equipment_status_history(equipments: DataFrame) -> DataFrame:

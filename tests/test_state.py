@@ -69,3 +69,31 @@ def test_status_history_merge_matches_rebuild(spark):
         return (r.equipment_id, r.valid_from, r.status, r.valid_to, r.is_current)
 
     assert sorted(map(key, merged.collect())) == sorted(map(key, rebuilt.collect()))
+
+
+def test_status_runs_across_many_partitions(spark):
+    """A hot equipment spread over many range partitions gives the same periods as a sequential scan."""
+    import random
+
+    from atelier.operators.ranking import run_starts
+
+    rnd = random.Random(3)
+    rows = []
+    for eq, n in (("HOT", 3000), ("B", 40), ("C", 1)):
+        status = "En service"
+        for i in range(n):
+            if rnd.random() < 0.02:
+                status = rnd.choice(["En service", "Arrêté", None])
+            rows.append((eq, status, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), f"f{i:05d}.csv"))
+    df = spark.createDataFrame(rows, "equipment_id string, status string, _t timestamp_ntz, _f string")
+    got = sorted(
+        (r.equipment_id, r._t, r.status, r._next_time)
+        for r in run_starts(df, "equipment_id", ["_t", "_f"], "status", "_t", partitions=37).collect()
+    )
+    want = []
+    for eq in ("HOT", "B", "C"):
+        seq = sorted((t, s) for e, s, t, _ in rows if e == eq)
+        opens = [(t, s) for i, (t, s) in enumerate(seq) if i == 0 or s != seq[i - 1][1]]
+        for i, (t, s) in enumerate(opens):
+            want.append((eq, t, s, opens[i + 1][0] if i + 1 < len(opens) else None))
+    assert got == sorted(want)
