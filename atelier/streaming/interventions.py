@@ -163,7 +163,12 @@ DEDUP_SCHEMA = schemas.struct_type(
 
 
 def _first_keeper():
-    """The per-code state function; a closure over plain column names, so executors need not import this package."""
+    """The per-code state function; a closure over plain column names, so executors need not import this package.
+
+    A code's rows within one micro-batch are sorted once; their number is
+    bounded by the micro-batch size (``maxFilesPerTrigger`` or
+    ``maxBytesPerTrigger`` on the source), not by the history.
+    """
     data_cols = list(_IV_COLS)
     order = [schemas.INGESTED_AT, schemas.SOURCE_FILE] + data_cols
     loaded = schemas.INGESTED_AT
