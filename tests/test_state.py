@@ -57,6 +57,20 @@ def test_status_history_periods(spark):
     ]
 
 
+def test_both_status_methods_agree(spark):
+    from atelier.operators.state import _status_runs
+
+    cols = schemas.data_columns(schemas.EQUIPMENTS)
+    rows = _eq_rows(spark).where(F.col("equipment_id").isNotNull()).select(
+        *cols, F.col("_ingested_at").alias("_t"), F.col("_source_file").alias("_f")
+    ).distinct()
+
+    def key(r):
+        return (r.equipment_id, r.valid_from, str(r.status), r.valid_to, r.is_current)
+
+    assert sorted(map(key, _status_runs(rows, 0).collect())) == sorted(map(key, _status_runs(rows).collect()))
+
+
 def test_status_history_merge_matches_rebuild(spark):
     df = _eq_rows(spark)
     cut = dt.datetime(2024, 1, 2)
