@@ -38,22 +38,18 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
-    On a local session without it, a new temporary folder is created and set.
-    A cluster session without it is an error: a machine-local folder would be
-    lost with its executor.
+    On a local session without one, a new temporary folder becomes the
+    context's checkpoint folder. A cluster session without it is an error: a
+    machine-local folder would be lost with its executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        base = tempfile.mkdtemp(prefix="atelier-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="atelier-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
