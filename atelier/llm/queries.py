@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import language_id
+from atelier.llm import language_id, mixing, sharding, token_counts
 from atelier.llm.common import read_table
 
 
@@ -20,3 +20,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     trees = language_id.learn(docs.where(~held_out))
     return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near-equal bytes that together hold every document once."""
+    placed = sharding.assign(read_table(spark, folder, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens per encoded length, with totals for every context limit."""
+    return token_counts.context_limits(token_counts.length_histogram(read_table(spark, folder, "documents")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document in a mix of all sources by weight, as long as the corpus."""
+    return mixing.mix(read_table(spark, folder, "documents"))
