@@ -48,3 +48,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     rows = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
     every = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     return every[rows[0] : rows[-1]], rows - rows[0]
+
+
+def pieces(rows: np.ndarray, limit: int = 1 << 22) -> list[tuple[int, int]]:
+    """Runs of rows (first, one past the last) of at most about ``limit`` bytes, or of one longer row."""
+    if len(rows) < 2:
+        return []
+    turn = np.flatnonzero(np.diff(rows[1:] // limit)) + 1
+    cuts = np.unique(np.concatenate([[0], turn, [len(rows) - 1]]))
+    return list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+
+
+def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions start[0] .. start[0] + length[0] - 1, start[1] .. and so on, in one array."""
+    ends = np.cumsum(length)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - length), length)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import language_id, mixing, sharding, token_counts
+from atelier.llm import language_id, mixing, near_duplicates, sharding, token_counts
 from atelier.llm.common import read_table
 
 
@@ -36,3 +36,9 @@ def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document in a mix of all sources by weight, as long as the corpus."""
     return mixing.mix(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% or more of their three-word shingles, directly or over others."""
+    how = near_duplicates.Similarity(words=3, percent=85)
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), how)
