@@ -11,11 +11,9 @@ from atelier.llm.common import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``edges`` (a, b): (node, component).
 
-    Alternates two steps until nothing changes: link each node's larger
-    neighbours to its smallest neighbour, then link each node and its smaller
-    neighbours to the smallest of them. The number of edges never grows, the
-    number of turns is about the logarithm of the longest path, and no node's
-    neighbours are gathered in one row.
+    In each turn every node links its neighbours and itself to the smallest of
+    them, until nothing changes. The number of turns is about the logarithm of
+    the longest path, and no node's neighbours are gathered in one row.
     """
     down = stored(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -25,10 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while mark[0]:
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        down = stored(small.select("e.a", "e.b").where("a != b").distinct(), "edges")
+        linked = both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        down = stored(linked.where("a != b").distinct(), "edges")
         now = _fingerprint(down)
         if now == mark:
             break

@@ -26,7 +26,9 @@ from atelier.llm.components import connected_components
 from atelier.llm.shingles import lower_ascii, mixed, shingle_sets, signatures
 
 #: Documents compared in one task; larger clusters are compared block by block.
-BLOCK = 2048
+BLOCK = 512
+#: Bands compared between two tests whether a pair stays in the race.
+BATCH = 5
 
 
 @dataclass(frozen=True)
@@ -49,14 +51,15 @@ class Similarity:
         return math.ceil(math.log(self.miss) / math.log(1 - (self.percent / 100) ** self.band))
 
     def least_matches(self) -> np.ndarray:
-        """Fewest equal hashes after each band with which a pair stays in the race.
+        """Fewest equal hashes after each batch of bands with which a pair stays in the race.
 
         With every similarity equally likely at first, the posterior after m
         matches in n hashes is a beta distribution, whose upper tail is the
         chance of at most m successes in n + 1 trials at the threshold.
         """
         t, least = self.percent / 100, []
-        for n in range(self.band, self.band * self.bands + 1, self.band):
+        for n in range(self.band * BATCH, self.band * (self.bands + BATCH), self.band * BATCH):
+            n = min(n, self.band * self.bands)
             tail, m = 0.0, -1
             while tail < self.miss:
                 m += 1
@@ -90,7 +93,7 @@ def _described(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[p
 
 
 def _links(group: pa.Table, how: Similarity) -> pa.Table:
-    """Links that connect all documents of a block pair whose full sets are similar enough."""
+    """Links each document of a block pair to the smallest id that it reaches over full sets similar enough."""
     order = pc.sort_indices(group.column("id"))
     group = group.take(order)
     data, rows = text_bytes(group.column("text"))
@@ -102,7 +105,6 @@ def _links(group: pa.Table, how: Similarity) -> pa.Table:
     least = how.least_matches()
     component = np.arange(len(size))
     marked = np.zeros(int(shingle.max()) + 1 if len(shingle) else 0, bool)
-    links = []
     for x in range(1, len(size)):
         near = (component[:x] != component[x]) & (100 * np.minimum(size[:x], size[x]) >= how.percent * np.maximum(size[:x], size[x]))
         if across:
@@ -112,10 +114,10 @@ def _links(group: pa.Table, how: Similarity) -> pa.Table:
         for turn, enough in enumerate(least):
             if not len(near):
                 break
-            part = slice(turn * how.band, (turn + 1) * how.band)
-            equal = (signed[near, part] == signed[x, part]).sum(1)
-            matches += equal
-            banded |= equal == how.band
+            part = slice(turn * how.band * BATCH, (turn + 1) * how.band * BATCH)
+            equal = (signed[near, part] == signed[x, part]).reshape(len(near), -1, how.band).sum(2)
+            matches += equal.sum(1)
+            banded |= (equal == how.band).any(1)
             stay = matches >= enough
             near, matches, banded = near[stay], matches[stay], banded[stay]
         near = near[banded]
@@ -127,11 +129,11 @@ def _links(group: pa.Table, how: Similarity) -> pa.Table:
         marked[shingle[at[x] : at[x + 1]]] = False
         for y in near[100 * both >= how.percent * (size[near] + size[x] - both)]:
             if component[y] != component[x]:
-                links.append((x, y))
                 component[component == component[y]] = component[x]
-    ends = np.array(links, np.int64).reshape(-1, 2)
+    _, first, member = np.unique(component, return_index=True, return_inverse=True)
+    linked = np.flatnonzero(first[member] != np.arange(len(size)))
     ids = group.column("id").combine_chunks()
-    return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
+    return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(first[member][linked]))})
 
 
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,7 +164,8 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str
     member = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "n").cast("int"))
     meets = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     tasks = meets.select(F.col("node").alias("id"), "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    compared = source.join(tasks, "id").groupBy("component", "i", "j").applyInArrow(lambda group: _links(group, how), f"a {kind}, b {kind}")
+    # The members grow with the corpus, so they are not to be broadcast.
+    compared = source.join(tasks.hint("merge"), "id").groupBy("component", "i", "j").applyInArrow(lambda group: _links(group, how), f"a {kind}, b {kind}")
     found = connected_components(compared)
 
     named = described.drop("bands").join(sets.select(*same, "first"), same, "left").join(found.withColumnRenamed("node", "first"), "first", "left")

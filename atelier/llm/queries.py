@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import language_id, mixing, near_duplicates, sharding, token_counts
+from atelier.llm import language_id, mixing, near_duplicates, sharding, token_counts, winnowing
 from atelier.llm.common import read_table
 
 
@@ -42,3 +42,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% or more of their three-word shingles, directly or over others."""
     how = near_duplicates.Similarity(words=3, percent=85)
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), how)
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how near it stays when half of the text is replaced."""
+    return winnowing.compare_edited(read_table(spark, folder, "documents"))
