@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import language_id, mixing, near_duplicates, sharding, token_counts, winnowing
+from atelier.llm import decontamination, language_id, mixing, near_duplicates, sharding, substring_dedup, token_counts, web_archives, winnowing
 from atelier.llm.common import read_table
+from atelier.session import workspace
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +48,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and how near it stays when half of the text is replaced."""
     return winnowing.compare_edited(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its web archive holds it, after writing the archives and reading them back."""
+    records = web_archives.round_trip(read_table(spark, folder, "pages"), workspace(spark, "archives"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that are benchmark items, word for word or with a few edits."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without strings of 100 bytes that occur earlier in the corpus."""
+    left = substring_dedup.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,10 +20,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word in ``data``, and the offsets of rows in the list of words."""
+def words(data: np.ndarray, rows: np.ndarray, letters: np.ndarray = ~_SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word in ``data``, and the offsets of rows in the list of words.
+
+    ``letters`` tells for each of the 256 bytes whether it can be in a word.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACES[data]
+    inside[1:-1] = letters[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     # A word never runs on from one row into the next.
