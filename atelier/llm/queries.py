@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import decontamination, language_id, mixing, near_duplicates, sharding, substring_dedup, token_counts, web_archives, winnowing
+from atelier.llm import decontamination, language_id, mixing, near_duplicates, passage_dedup, sharding, substring_dedup, token_counts, web_archives, winnowing
 from atelier.llm.common import read_table
 from atelier.session import workspace
 
@@ -65,3 +65,9 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without strings of 100 bytes that occur earlier in the corpus."""
     left = substring_dedup.remove_repeated_bytes(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages of 20 words that occur earlier in the corpus."""
+    left = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -80,6 +80,21 @@ def assign(
     )
 
 
+def with_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with their ``shard`` and ``slot``; columns of these names are replaced.
+
+    Rows with equal ids and texts are interchangeable: each gets a slot of its own.
+    """
+    places = assign(docs, shards, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), "shard", "slot")
+    kept = docs.drop("shard", "slot")
+    crc = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+    turn = Window.partitionBy("_id", "_crc")
+    left = kept.withColumns({"_id": F.col(doc_id), "_crc": crc}).withColumn("_turn", F.row_number().over(turn.orderBy(F.lit(0))))
+    right = places.withColumn("_turn", F.row_number().over(turn.orderBy("shard", "slot")))
+    same = left["_id"].eqNullSafe(right["_id"]) & (left["_crc"] == right["_crc"]) & (left["_turn"] == right["_turn"])
+    return left.join(right.hint("merge"), same).select(*[left[c] for c in kept.columns], right["shard"], right["slot"])
+
+
 def _splitters(rows: DataFrame, total: int, ranges: int, sample_keys: int) -> np.ndarray:
     """Keys at the size-weighted quantiles of a sample in which size decides the chance to be drawn."""
     expected = F.col("size") * F.lit(sample_keys / total)
