@@ -25,7 +25,7 @@ from atelier.llm.shingles import lower_ascii, mixed, word_hashes, words
 #: Digits, letters, and all bytes of characters outside ASCII.
 _LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 #: Places drawn from a walk's string in each repeat.
-PLACES = 4
+PLACES = 3
 #: Chance that a drawn place agrees between an item and a copy with edits in one word of ten.
 AGREE = 0.7
 
@@ -48,13 +48,17 @@ def _walk(text: np.ndarray, starts: np.ndarray, length: int, repeat: int, kinds:
     random = np.random.default_rng([length, repeat])
     moves = random.integers(0, 2, (2 * length, 1 << 12), np.uint8)
     drawn = np.sort(random.choice(2 * length, PLACES, replace=False))
-    at = np.zeros(len(starts), np.int64)
+    folded = text & 0xFFF
+    at = starts.astype(np.int64)
+    end = at + length
     key = np.full(len(starts), repeat, np.uint64)
     for step in range(drawn[-1] + 1):
-        word = np.where(at < length, text[starts + np.minimum(at, length - 1)], kinds)
+        # A walk can only have left its window after as many steps as the window has words.
+        inside = np.minimum(at, end - 1) if step >= length else at
         if step in drawn:
+            word = text[inside] if step < length else np.where(at < end, text[inside], kinds)
             key = mixed(key * np.uint64(31) + word.astype(np.uint64))
-        at += moves[step][word & 0xFFF]
+        at += moves[step][folded[inside]]
     return key
 
 
@@ -83,8 +87,11 @@ def _window(n: int) -> int:
     return 1 << (n.bit_length() - 1)
 
 
-def nearest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """Fewest edits that turn ``item`` into a part of ``text``, and that part's first word and end."""
+def nearest(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int]:
+    """Fewest edits that turn ``item`` into a part of ``text``, and that part's first word and end.
+
+    Gives up with some number above ``most`` once it is certain that more are needed.
+    """
     steps = np.arange(len(text) + 1)
     cost, begin = np.zeros(len(text) + 1, np.int64), steps.copy()
     for word in item:
@@ -98,6 +105,8 @@ def nearest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
         lowest = np.minimum.accumulate(level)
         source = np.maximum.accumulate(np.where(level == lowest, steps, 0))
         cost, begin = lowest + steps, origin[source]
+        if cost.min() > most:
+            break
     end = int(cost.argmin())
     return int(cost[end]), int(begin[end]), end
 
@@ -120,20 +129,24 @@ def _leaks(items: Items, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[i
         starts = starts[enough & (row[starts] == row[starts + length - 1])] if len(starts) else starts
         for repeat in range(items.repeats if len(starts) else 0):
             found = _walk(text, starts, length, repeat, kinds)
-            low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
-            for i in np.flatnonzero(high > low):
-                candidates.update((int(m), int(starts[i])) for m in members[low[i] : high[i]])
-    covered = (-1, 0)
+            low = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            hits = np.flatnonzero(keys[low] == found)
+            for i, high in zip(hits, np.searchsorted(keys, found[hits], "right")):
+                candidates.update((int(m), int(starts[i])) for m in members[low[i] : high])
+    covered, marked, own = (-1, 0), np.zeros(kinds + 1, bool), -1
     for item, first in sorted(candidates):
         if covered[0] == item and first < covered[1]:
             continue
         wanted = items.texts[item]
+        if item != own:
+            marked[items.texts[own]] = False
+            marked[wanted], own = True, item
         most = math.floor(len(wanted) * items.edits)
         doc = row[first]
         low, high = max(int(at[doc]), first - 2 * most), min(int(at[doc + 1]), first + len(wanted) + 2 * most)
-        if np.isin(text[low:high], wanted).sum() < len(wanted) - most:
+        if marked[text[low:high]].sum() < len(wanted) - most:
             continue
-        edits, begin, stop = nearest(wanted, text[low:high])
+        edits, begin, stop = nearest(wanted, text[low:high], most)
         if edits <= most:
             covered = item, low + stop
             yield int(doc), item, int(start[low + begin] - rows[doc]), int(end[low + stop - 1] - rows[doc]), edits
@@ -177,7 +190,7 @@ def find_leaks(
             known = items.value
             for batch in batches if known.texts else ():
                 data, rows = text_bytes(batch.column("text"))
-                for low, high in pieces(rows):
+                for low, high in pieces(rows, 1 << 20):
                     found = list(_leaks(known, data[rows[low] : rows[high]], rows[low : high + 1] - rows[low]))
                     ids = batch.column("id").take(pa.array([low + f[0] for f in found], pa.int64()))
                     columns = [ids, pa.array([known.ids[f[1]] for f in found]), *[pa.array([f[k] for f in found], pa.int64()) for k in (2, 3)]]
