@@ -24,36 +24,15 @@ def _frequencies(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_freq"))
 
 
-# Distinct values per group up to which a group's value counts are held in one
-# aggregation buffer; beyond it the rank-based method is used.
-MAX_VALUES_IN_BUFFER = 1_000_000
-
-
-def exact_percentiles(
-    df: DataFrame, key: str, value: str, levels=LEVELS, max_values_in_buffer: int = MAX_VALUES_IN_BUFFER
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, key: str, value: str, levels=LEVELS) -> DataFrame:
     """n and the exact linear-interpolation percentiles of ``value`` per ``key`` (NULL a group).
 
     The p-quantile of a group's n sorted values x0..x(n-1) sits at h = (n-1)p:
-    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).
-
-    Values are first counted per (key, value). When no group has more than
-    ``max_values_in_buffer`` distinct values (checked with one aggregation),
-    Spark's ``percentile`` with a frequency column interpolates from those
-    counts, holding at most that many entries per group. Otherwise the
-    rank-based method runs, which holds no group in one task or buffer.
+    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)). Values are first
+    counted per (key, value); ranks are then looked up in a distributed running
+    count, so no group is held in one task or buffer.
     """
-    freq = materialize(_frequencies(df, key, value), "value-counts")
-    widest = freq.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_values_in_buffer:
-        q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in levels]), F.col("_freq"))
-        names = [f"p{round(p * 100)}" for p in levels]
-        return (
-            freq.groupBy(key)
-            .agg(F.sum("_freq").cast("long").alias("n"), q.alias("_q"))
-            .select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-        )
-    return percentiles_by_rank(freq, key, value, levels)
+    return percentiles_by_rank(materialize(_frequencies(df, key, value), "value-counts"), key, value, levels)
 
 
 def percentiles_by_rank(freq: DataFrame, key: str, value: str, levels=LEVELS) -> DataFrame:

@@ -244,23 +244,25 @@ def criticality_cost_pivot(unified: DataFrame) -> DataFrame:
 
 
 def cost_rollup_location_type(unified: DataFrame) -> DataFrame:
-    """Cost per (location, equipment type), per location, and overall, told apart by ``level``."""
+    """Cost per (location, equipment type), per location, and overall, told apart by ``level``.
+
+    The overall row is there even if nothing was costed.
+    """
     gid = F.grouping_id("location", "equipment_type")
     level = (
         F.when(gid == 0, F.lit("location_type"))
         .when(gid == 1, F.lit("location"))
         .otherwise(F.lit("all"))
     )
-    return (
+    levels = (
         unified.where(costed_rows())
         .rollup("location", "equipment_type")
-        .agg(
-            level.alias("level"),
-            round2(F.sum("total_cost")).alias("total_cost"),
-            F.count(F.lit(1)).alias("intervention_count"),
-        )
-        .select("level", "location", "equipment_type", "total_cost", "intervention_count")
+        .agg(level.alias("level"), F.sum("total_cost").alias("_total"), F.count(F.lit(1)).alias("intervention_count"))
+        .select("level", "location", "equipment_type", round2("_total").alias("total_cost"), "intervention_count")
     )
+    only = unified.sparkSession.range(1).select(F.lit("all").alias("level"))
+    overall = only.join(levels.where("level = 'all'"), "level", "left").fillna(0, ["intervention_count"])
+    return levels.where("level != 'all'").unionByName(overall)
 
 
 def cost_pareto_equipment(unified: DataFrame) -> DataFrame:
@@ -282,8 +284,8 @@ def cost_pareto_equipment(unified: DataFrame) -> DataFrame:
         total_col="_running",
         grand_col="_grand",
     )
-    share = F.col("_running") / F.col("_grand")
-    share_before = (F.col("_running") - F.col("total_cost")) / F.col("_grand")
+    share = F.try_divide("_running", "_grand")
+    share_before = F.try_divide(F.col("_running") - F.col("total_cost"), F.col("_grand"))
     return (
         ranked.select(
             "equipment_id",
@@ -556,9 +558,15 @@ def equipment_type_cost_trend(unified: DataFrame) -> DataFrame:
     per = (
         unified.where(costed_rows() & F.col("creation_date").isNotNull())
         .groupBy("equipment_type", quarter.alias("quarter"))
-        .agg(F.sum("total_cost").alias("_total"), F.count(F.lit(1)).alias("intervention_count"))
+        .agg(
+            F.sum("total_cost").alias("_total"),
+            F.count(F.lit(1)).alias("intervention_count"),
+            F.min(F.year("creation_date") * 4 + F.quarter("creation_date")).alias("_number"),
+        )
     )
-    prev = F.lag("_total").over(Window.partitionBy("equipment_type").orderBy("quarter"))
+    quarters = Window.partitionBy("equipment_type").orderBy("_number")
+    # A quarter without costed interventions has no row, and the one after it no change.
+    prev = F.when(F.lag("_number").over(quarters) == F.col("_number") - 1, F.lag("_total").over(quarters))
     return per.select(
         "equipment_type",
         "quarter",

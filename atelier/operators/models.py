@@ -218,14 +218,16 @@ def _mae(pred: DataFrame) -> float:
     return pred.agg(F.avg(F.abs(F.col("prediction") - F.col("duration_hours")))).first()[0] or 0.0
 
 
-def _gbt_pipeline() -> Pipeline:
+def _gbt_pipeline(rows: DataFrame) -> Pipeline:
+    """Boosted trees whose bins hold every label in ``rows``, and one more for labels not seen there."""
+    labels = rows.agg(*[F.count_distinct(c) for c in DURATION_CATEGORIES]).first()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in DURATION_CATEGORIES
     ]
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in DURATION_CATEGORIES] + ["age_years"], outputCol="features")
     gbt = GBTRegressor(
-        labelCol="duration_hours", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=4, maxBins=64, seed=7
+        labelCol="duration_hours", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=4, maxBins=max(64, *(n + 2 for n in labels)), seed=7
     )
     return Pipeline(stages=[*indexers, assembler, gbt])
 
@@ -257,11 +259,11 @@ def repair_duration(rows: DataFrame, test_from, validate_from) -> DurationModel:
     scores = {}
     for name, levels in median_levels.items():
         scores[name] = _mae(_median_predict(fit_part, val_part, levels, 30))
-    gbt_val = _gbt_pipeline().fit(fit_part).transform(val_part)
+    gbt_val = _gbt_pipeline(fit_part).fit(fit_part).transform(val_part)
     scores["gbt_absolute"] = _mae(gbt_val)
     best = min(scores, key=scores.get)
     if best == "gbt_absolute":
-        model = _gbt_pipeline().fit(history)
+        model = _gbt_pipeline(history).fit(history)
         pred = model.transform(test)
     else:
         model = median_levels[best]

@@ -13,7 +13,7 @@ row per delivery, and the result does not depend on row order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import schemas
@@ -89,33 +89,16 @@ def dedupe_interventions(interventions: DataFrame) -> DataFrame:
     )
 
 
-# Deliveries of one equipment up to which a per-equipment window may sort them
-# in one task; beyond it the range-partitioned scan is used.
-MAX_ROWS_PER_WINDOW = 1_000_000
-
-
-def _status_runs(rows: DataFrame, max_rows_per_window: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
+def _status_runs(rows: DataFrame) -> DataFrame:
     """Periods of equal consecutive status per equipment, from ordered version rows.
 
     ``rows`` has equipment_id, status, _t (time), _f (file) and the data
-    columns. One aggregation measures the largest equipment. Up to
-    ``max_rows_per_window`` deliveries a window per equipment finds the
-    period openings; beyond it a range-partitioned scan stitched at partition
-    edges does (see :func:`atelier.operators.ranking.run_starts`), so an
+    columns. A range-partitioned scan stitched at partition edges finds where
+    periods open (see :func:`atelier.operators.ranking.run_starts`), so an
     equipment with a third of all deliveries is not gathered into one task.
     """
     order = ["_t", "_f"] + schemas.data_columns(schemas.EQUIPMENTS)
-    keyed = rows.where(F.col("equipment_id").isNotNull())
-    widest = keyed.groupBy("equipment_id").count().agg(F.max("count")).first()[0] or 0
-    if widest > max_rows_per_window:
-        starts = run_starts(keyed, "equipment_id", order, "status", "_t")
-    else:
-        w = Window.partitionBy("equipment_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        starts = (
-            keyed.withColumns({"_rn": F.row_number().over(w), "_prev": F.lag("status").over(w)})
-            .where((F.col("_rn") == 1) | ~F.col("status").eqNullSafe(F.col("_prev")))
-            .withColumn("_next_time", F.lead("_t").over(w))
-        )
+    starts = run_starts(rows.where(F.col("equipment_id").isNotNull()), "equipment_id", order, "status", "_t")
     return starts.select(
         "equipment_id",
         "status",

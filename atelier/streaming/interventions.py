@@ -54,38 +54,37 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def _day_counter():
-    """The per-day state function; a closure, so executors need not import this package."""
+PARTIAL_SCHEMA = T.StructType([*DAILY_SCHEMA.fields, T.StructField("clock", T.TimestampNTZType()), T.StructField("batch", T.LongType())])
 
-    def count_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        day, deadline_ms = key
-        if day is None:
-            for _ in batches:
-                pass
-            return
-        if state.hasTimedOut:
-            n, hours = state.get
-            state.remove()
-            yield pd.DataFrame({"day": [day], "interventions": [n], "total_hours": [hours]})
-            return
-        n, hours = state.get if state.exists else (0, 0.0)
-        seen = False
-        for pdf in batches:
-            kept = pdf[~pdf["_late"].astype(bool)]
-            seen = seen or len(kept) > 0
-            n += len(kept)
-            hours += float(kept["duration_hours"].fillna(0.0).sum())
-        if not seen:
-            return
-        if int(deadline_ms) <= state.getCurrentWatermarkMs():
-            if state.exists:
-                state.remove()
-            yield pd.DataFrame({"day": [day], "interventions": [n], "total_hours": [hours]})
-            return
-        state.update((int(n), float(hours)))
-        state.setTimeoutTimestamp(int(deadline_ms))
 
-    return count_day
+def _day_closer(final_path: str, partial_path: str):
+    """Per micro-batch: store its counts per day, then append what became final.
+
+    The clock is the latest load time so far. A day that it passes is appended
+    with all its rows. On-time rows that are delivered out of order after that
+    are appended as another part of their day. Both follow from the stored
+    counts of this batch and those before it, so a repeated batch overwrites its
+    own parts with the same rows.
+    """
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        on_time = ~F.coalesce(F.col("_late"), F.lit(True))
+        counts = _late(batch).groupBy("day").agg(
+            F.count_if(on_time).alias("interventions"),
+            F.coalesce(F.sum(F.when(on_time, F.col("duration_hours"))), F.lit(0.0)).alias("total_hours"),
+            F.max(F.col(schemas.INGESTED_AT).cast("timestamp_ntz")).alias("clock"),
+        )
+        counts.write.mode("overwrite").parquet(f"{partial_path}/batch={batch_id}")
+        parts = batch.sparkSession.read.schema(PARTIAL_SCHEMA).parquet(partial_path).where(F.col("batch") <= batch_id)
+        own = F.col("batch") == batch_id
+        now, before = parts.agg(F.max("clock"), F.max(F.when(~own, F.col("clock")))).first()
+        deadline = F.date_add("day", 1 + LATENESS_DAYS).cast("timestamp_ntz")
+        was_final = F.coalesce(deadline < F.lit(before).cast("timestamp_ntz"), F.lit(False))
+        final = parts.where(deadline < F.lit(now).cast("timestamp_ntz")).where(own | ~was_final)
+        days = final.groupBy("day").agg(F.sum("interventions").alias("interventions"), F.sum("total_hours").alias("total_hours"))
+        days.where("interventions > 0").write.mode("overwrite").parquet(f"{final_path}/batch={batch_id}")
+
+    return close
 
 
 def start_daily_counts(
@@ -95,34 +94,14 @@ def start_daily_counts(
 
     A row is late when it was loaded more than seven days after the end of its
     start day; late rows go to ``late_path`` instead of the counts. A day is
-    final once the stream's load time passes that deadline, which the
-    event-time timeout of the per-day state detects. Rows without a start are
-    ignored. Returns the counting query and the late-row query.
+    final once a load time beyond that deadline has arrived. Every row with a
+    start is in exactly one of the two, in whatever order rows arrive; rows
+    without a start only advance the clock. Returns the counting query and the
+    late-row query.
     """
-    # Every row reaches the watermark and the state function, which skips rows
-    # without a start and late rows; a filter here would be pushed below the
-    # watermark and stop rows without a start from advancing the load-time clock.
-    timed = stream.withColumn("_event", F.col(schemas.INGESTED_AT).cast("timestamp")).withWatermark(
-        "_event", "1 hour"
-    )
-    on_time = (
-        _late(timed)
-        .withColumn("_deadline_ms", F.unix_millis(F.col("_deadline").cast("timestamp")))
-        .select("day", "_deadline_ms", "duration_hours", F.coalesce("_late", F.lit(True)).alias("_late"), "_event")
-        .groupBy("day", "_deadline_ms")
-        .applyInPandasWithState(
-            _day_counter(),
-            DAILY_SCHEMA,
-            "interventions long, total_hours double",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
     counts = (
-        _start(on_time, f"{checkpoint}/counts", "daily_counts", once)
-        .format("parquet")
-        .option("path", final_path)
-        .outputMode("append")
+        _start(stream, f"{checkpoint}/counts", "daily_counts", once)
+        .foreachBatch(_day_closer(final_path, f"{checkpoint}/partial-counts"))
         .start()
     )
     late_rows = _late(stream.where(F.col("started_at").isNotNull())).where(F.col("_late")).drop(
@@ -140,7 +119,9 @@ def start_daily_counts(
 
 def daily_counts_result(spark: SparkSession, final_path: str, late_path: str) -> DataFrame:
     """Final per-day table: appended day counts with the late rows set aside for each day."""
-    final = spark.read.schema(DAILY_SCHEMA).parquet(final_path)
+    final = spark.read.schema(DAILY_SCHEMA).parquet(final_path).groupBy("day").agg(
+        F.sum("interventions").alias("interventions"), F.sum("total_hours").alias("total_hours")
+    )
     late_schema = schemas.base_schema(schemas.INTERVENTIONS).add("day", T.DateType())
     late = spark.read.schema(late_schema).parquet(late_path).groupBy("day").agg(
         F.count(F.lit(1)).alias("late_rows")

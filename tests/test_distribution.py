@@ -10,8 +10,7 @@ import pytest
 from atelier.operators.distribution import exact_percentiles
 
 
-@pytest.mark.parametrize("buffer_limit", [0, 1_000_000])
-def test_exact_percentiles_match_numpy(spark, buffer_limit):
+def test_exact_percentiles_match_numpy(spark):
     rnd = random.Random(5)
     rows = []
     for key, n in (("big", 3000), ("one", 1), ("two", 2), (None, 17), ("ties", 40)):
@@ -20,7 +19,7 @@ def test_exact_percentiles_match_numpy(spark, buffer_limit):
             rows.append((key, v))
     rows.append(("big", None))
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: (r.n, r.p50, r.p90, r.p99) for r in exact_percentiles(df, "k", "v", max_values_in_buffer=buffer_limit).collect()}
+    got = {r.k: (r.n, r.p50, r.p90, r.p99) for r in exact_percentiles(df, "k", "v").collect()}
     for key in ("big", "one", "two", None, "ties"):
         values = np.array([v for k, v in rows if k == key and v is not None])
         want = [np.percentile(values, q) for q in (50, 90, 99)]
