@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from atelier import schemas
@@ -57,7 +58,7 @@ def test_status_history_periods(spark):
     ]
 
 
-def test_both_status_methods_agree(spark):
+def test_status_runs_match_a_window_per_equipment(spark):
     from atelier.operators.state import _status_runs
 
     cols = schemas.data_columns(schemas.EQUIPMENTS)
@@ -68,7 +69,14 @@ def test_both_status_methods_agree(spark):
     def key(r):
         return (r.equipment_id, r.valid_from, str(r.status), r.valid_to, r.is_current)
 
-    assert sorted(map(key, _status_runs(rows, 0).collect())) == sorted(map(key, _status_runs(rows).collect()))
+    w = Window.partitionBy("equipment_id").orderBy(*[F.col(c).asc_nulls_first() for c in ["_t", "_f", *cols]])
+    plain = (
+        rows.withColumns({"_rn": F.row_number().over(w), "_prev": F.lag("status").over(w)})
+        .where((F.col("_rn") == 1) | ~F.col("status").eqNullSafe(F.col("_prev")))
+        .withColumn("valid_to", F.lead("_t").over(w))
+        .select("equipment_id", "status", F.col("_t").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    )
+    assert sorted(map(key, _status_runs(rows).collect())) == sorted(map(key, plain.collect()))
 
 
 def test_status_history_merge_matches_rebuild(spark):
