@@ -430,7 +430,7 @@ def preventive_ratio(unified: DataFrame) -> DataFrame:
         F.col("preventive_rows").cast("decimal(20,0)") / F.col("corrective_rows").cast("decimal(20,0)"),
         2,
     ).cast("double")
-    return (
+    return _by_ratio(
         unified.where(_preventive_or_corrective())
         .groupBy("equipment_id", "equipment_name")
         .agg(
@@ -439,14 +439,22 @@ def preventive_ratio(unified: DataFrame) -> DataFrame:
         )
         .where(F.col("corrective_rows") > 0)
         .withColumn("ratio", ratio)
-        .orderBy(
-            F.col("ratio").desc(),
-            F.col("equipment_id").asc_nulls_first(),
-            F.col("equipment_name").asc_nulls_first(),
-        )
     )
 
 
+def _by_ratio(ratios: DataFrame) -> DataFrame:
+    return ratios.orderBy(
+        F.col("ratio").desc(),
+        F.col("equipment_id").asc_nulls_first(),
+        F.col("equipment_name").asc_nulls_first(),
+    )
+
+
+def highest_ratios(ratios: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` rows of a stored :func:`preventive_ratio` (a top-k, planned without a full sort)."""
+    return _by_ratio(ratios).limit(k)
+
+
 def top_preventive_ratio(unified: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` rows of :func:`preventive_ratio` (a top-k, planned without a full sort)."""
     return preventive_ratio(unified).limit(k)

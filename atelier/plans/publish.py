@@ -2,25 +2,26 @@
 
 ``publish_kpis`` computes the fifteen report KPIs from the stored unified
 table and overwrites one table per KPI. Each KPI reads only the columns it
-needs from the stored Parquet table, and a failing KPI does not stop the
-others. ``run_refresh`` chains ingestion, the unified rebuild and publishing.
+needs from the stored table, two are cut from KPI tables just written, and a
+failing KPI does not stop the others. ``run_refresh`` chains ingestion, the
+unified rebuild and publishing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from atelier import config
 from atelier.operators import kpi
 from atelier.plans import ingest
 from atelier.plans.unified import UNIFIED_TABLE, store_unified
-from atelier.sources.tables import overwrite_table, read_base_tables, table_path
+from atelier.sources.tables import overwrite_table, read_base_tables, read_table
 
-# The published KPIs, by table name.
+# The KPIs computed from the unified table, by table name.
 KPIS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "on_time_rate": kpi.on_time_rate,
     "on_time_by_priority": kpi.on_time_by_priority,
@@ -34,9 +35,13 @@ KPIS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "technician_efficiency": kpi.technician_efficiency,
     "maintenance_mix": kpi.maintenance_mix,
     "preventive_ratio": kpi.preventive_ratio,
-    "top_preventive_ratio": kpi.top_preventive_ratio,
     "executive_summary": kpi.executive_summary,
-    "summary_shares": lambda u: kpi.summary_shares(kpi.executive_summary(u)),
+}
+
+# The KPIs cut from another KPI's table: table name to (that table, function).
+DERIVED: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "top_preventive_ratio": ("preventive_ratio", kpi.highest_ratios),
+    "summary_shares": ("executive_summary", kpi.summary_shares),
 }
 
 PUBLISH_SCHEMA = T.StructType(
@@ -51,29 +56,35 @@ def publish_kpis(
 
     The KPI jobs are independent and small, so up to ``parallelism`` of them
     are submitted at once and Spark's scheduler interleaves their tasks. A KPI
-    that fails is reported with a NULL row count and its error; the tables
-    already written stay in place.
+    that fails is reported with a NULL row count and its error, as is one cut
+    from its table; the tables already written stay in place.
     """
+    counts: dict[str, int | None] = {}
+    errors: dict[str, Exception] = {}
 
-    def run(item):
-        name, compute = item
+    def write(name: str, compute: Callable[[], DataFrame]) -> None:
+        counts[name] = None
         try:
-            path = overwrite_table(compute(unified), store, name)
-            return name, spark.read.parquet(path).count(), None
+            overwrite_table(compute(), store, name)
+            counts[name] = read_table(spark, store, name).count()
         except Exception as exc:
-            return name, None, exc
+            errors[name] = exc
+
+    def cut(name: str) -> DataFrame:
+        source, compute = DERIVED[name]
+        if source in errors:
+            raise RuntimeError(f"{source} was not written") from errors[source]
+        return compute(read_table(spark, store, source))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, KPIS.items()))
-    errors = {name: exc for name, _, exc in results if exc is not None}
-    counts = [(name, count) for name, count, _ in results]
-    return spark.createDataFrame(counts, PUBLISH_SCHEMA), errors
+        list(pool.map(lambda name: write(name, lambda: KPIS[name](unified)), KPIS))
+        list(pool.map(lambda name: write(name, lambda: cut(name)), DERIVED))
+    return spark.createDataFrame([(name, counts[name]) for name in (*KPIS, *DERIVED)], PUBLISH_SCHEMA), errors
 
 
 def publish_from_store(spark: SparkSession, store: str) -> DataFrame:
     """Publish KPIs from the stored unified table of ``store`` into the same store."""
-    unified = spark.read.parquet(table_path(store, UNIFIED_TABLE))
-    report, errors = publish_kpis(spark, unified, store)
+    report, errors = publish_kpis(spark, read_table(spark, store, UNIFIED_TABLE), store)
     if errors:
         raise RuntimeError(f"KPIs failed: {sorted(errors)}") from next(iter(errors.values()))
     return report
@@ -82,16 +93,21 @@ def publish_from_store(spark: SparkSession, store: str) -> DataFrame:
 def run_refresh(
     spark: SparkSession,
     layout: ingest.IngestLayout,
-    as_of=config.DEFAULT_PERIOD.as_of,
+    as_of: dt.date | None = None,
     history_store: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Load pending landing files, rebuild the unified table, republish the KPIs.
 
+    ``as_of`` is the date that ages are counted to, today unless given.
     ``history_store`` holds base rows loaded before this pipeline (for example
     a migrated history); they are read together with the loaded tables.
-    Stages run in order and a failed stage stops the later ones; a rerun
-    resumes from the load checkpoints. Returns (stage, rows_written).
+    ``output`` is the folder or catalog database that receives the unified and
+    KPI tables, the load's own store unless given. Stages run in order and a
+    failed stage stops the later ones; a rerun resumes from the load
+    checkpoints. Returns (stage, rows_written).
     """
+    output = output or layout.store
     run_id, errors = ingest.ingest_all(spark, layout)
     if errors:
         raise RuntimeError(f"load failed for {sorted(errors)}") from next(iter(errors.values()))
@@ -99,10 +115,9 @@ def run_refresh(
 
     extra = [history_store] if history_store else []
     tables = read_base_tables(spark, layout.store, *extra)
-    unified = store_unified(spark, tables, layout.store, as_of)
-    unified_rows = unified.count()
+    unified_rows = store_unified(spark, tables, output, as_of or dt.date.today()).count()
 
-    report = publish_from_store(spark, layout.store)
+    report = publish_from_store(spark, output)
     published = report.groupBy().sum("row_count").first()[0] or 0
     return spark.createDataFrame(
         [("ingest", int(appended)), ("unify", int(unified_rows)), ("publish", int(published))],

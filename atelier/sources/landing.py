@@ -43,13 +43,13 @@ def landing_frame(raw: DataFrame) -> DataFrame:
     """Turn ``binaryFile`` rows into (file_name, modified_at, size_bytes, body).
 
     The source lists only the folder's own files, so the name is the last
-    path element.
+    path element. The body of a file that is not valid UTF-8 is NULL.
     """
     return raw.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").cast("long").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
@@ -113,8 +113,8 @@ def _header(body: Column) -> Column:
     return F.regexp_replace(first, "^" + BOM, "")
 
 
-def validate_landing_headers(files: DataFrame) -> DataFrame:
-    """Per routed file: BOM flag, header check, header field count and data-line count."""
+def with_header_check(files: DataFrame) -> DataFrame:
+    """Routed files with their body and has_bom, header_ok, field_count and data_lines."""
     expected = entity_of(F.col("file_name"))
     expected_text = None
     for entity in schemas.ENTITIES:
@@ -127,7 +127,7 @@ def validate_landing_headers(files: DataFrame) -> DataFrame:
     lines, _ = _pieces(body)
     return routed(files).select(
         "entity",
-        "file_name",
+        *files.drop("entity").columns,
         F.coalesce(body.startswith(BOM), F.lit(False)).alias("has_bom"),
         F.when(empty, F.lit(False)).otherwise(header == expected_text).alias("header_ok"),
         F.when(empty, F.lit(0)).otherwise(F.size(F.split(header, ",", -1))).cast("int").alias("field_count"),
@@ -135,6 +135,11 @@ def validate_landing_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def validate_landing_headers(files: DataFrame) -> DataFrame:
+    """Per routed file: BOM flag, header check, header field count and data-line count."""
+    return with_header_check(files).select("entity", "file_name", "has_bom", "header_ok", "field_count", "data_lines")
+
+
 def _typed_value(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, rescue flag) for one raw field; empty text is NULL and never rescued."""
     present = raw.isNotNull() & (raw != F.lit(""))

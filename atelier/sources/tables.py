@@ -1,7 +1,7 @@
 """Reading and writing stored tables.
 
 A table store is a folder holding one ``<name>.parquet`` file or folder per
-table. Reads cast every column to its declared type once, so all later
+table, or a catalog database whose tables go by their names. Reads cast every column to its declared type once, so all later
 operators take typed input; the casts are no-ops on typed Parquet and Catalyst
 drops them.
 """
@@ -26,11 +26,6 @@ def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Read one stored table as it is."""
-    return spark.read.parquet(table_path(store, name))
-
-
 def typed(df: DataFrame, entity: str) -> DataFrame:
     """Project a base table to its declared columns and types, in table order.
 
@@ -45,6 +40,13 @@ def is_catalog_store(store: str) -> bool:
     return "/" not in store and ":" not in store
 
 
+def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """One stored table as it is, from a folder store or a catalog database."""
+    if is_catalog_store(store):
+        return spark.read.table(f"{store}.{name}")
+    return spark.read.parquet(table_path(store, name))
+
+
 def read_base_table(spark: SparkSession, store: str, entity: str) -> DataFrame:
     """One base table, typed, from a folder store or a catalog database.
 
@@ -72,11 +74,14 @@ def read_landing_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, store: str, name: str) -> str:
-    """Replace a stored table's contents and return its path.
+    """Replace a stored table's contents; returns its path, or its full name in a catalog database.
 
     Plain Parquet has no atomic replace: readers can see the table missing
     while it is rewritten.
     """
+    if is_catalog_store(store):
+        df.write.mode("overwrite").saveAsTable(f"{store}.{name}")
+        return f"{store}.{name}"
     path = table_path(store, name)
     df.write.mode("overwrite").parquet(path)
     return path
