@@ -9,14 +9,10 @@ its own checkpoint, so a restart neither loses nor double counts rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from atelier import config, schemas
 from atelier.functions import round2
@@ -143,51 +139,42 @@ DEDUP_SCHEMA = schemas.struct_type(
 )
 
 
-def _first_keeper():
-    """The per-code state function; a closure over plain column names, so executors need not import this package.
-
-    A code's rows within one micro-batch are sorted once; their number is
-    bounded by the micro-batch size (``maxFilesPerTrigger`` or
-    ``maxBytesPerTrigger`` on the source), not by the history.
-    """
-    data_cols = list(_IV_COLS)
-    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE] + data_cols
-    loaded = schemas.INGESTED_AT
-
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        out = first[data_cols].copy()
-        out["first_ingested_at"] = first[loaded].values
-        yield out
-
-    return keep_first
+def _earlier_batches(spark: SparkSession, path: str, schema: str | T.StructType, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` stored under ``path``; no rows if there are none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
 
 def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the first delivery of each intervention code; later copies are dropped however late.
 
-    The per-code state only records that a code was seen, so it grows with
-    the number of distinct codes, never with repeats.
+    Each micro-batch is reduced to its first row per code, by load time, source
+    file and then the data columns, and appended without the codes that earlier
+    batches stored. A repeated batch overwrites its own part. Read the result
+    with :func:`dedup_result`.
     """
-    keyed = stream.where(F.col("intervention_id").isNotNull()).select(
-        *_IV_COLS, schemas.SOURCE_FILE, schemas.INGESTED_AT
-    )
-    deduped = keyed.groupBy("intervention_id").applyInPandasWithState(
-        _first_keeper(), DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return (
-        _start(deduped, checkpoint, "dedup_interventions", once)
-        .format("parquet")
-        .option("path", out_path)
-        .outputMode("append")
-        .start()
-    )
+    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE, *_IV_COLS]
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        known = _earlier_batches(batch.sparkSession, out_path, DEDUP_SCHEMA, batch_id).select("intervention_id")
+        first = (
+            batch.where(F.col("intervention_id").isNotNull())
+            .groupBy("intervention_id")
+            .agg(F.min(F.struct(*order)).alias("first"))
+            .join(known, "intervention_id", "left_anti")
+        )
+        first.select(
+            *[F.col(f"first.{c}") for c in _IV_COLS], F.col(f"first.{schemas.INGESTED_AT}").alias("first_ingested_at")
+        ).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _start(stream, checkpoint, "dedup_interventions", once).foreachBatch(keep_first).start()
+
+
+def dedup_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The first delivery of each intervention code that :func:`start_dedup` has stored."""
+    return spark.read.schema(DEDUP_SCHEMA).parquet(out_path).select(*DEDUP_SCHEMA.names)
 
 
 # ------------------------------------------------------------ running MTTR
@@ -260,57 +247,65 @@ def start_enrichment(
 
 _WO_COLS = schemas.data_columns(schemas.WORK_ORDERS)
 
-DELTA_SCHEMA = "equipment_id string, creation_date date, delta long"
-ORDER_STATE_SCHEMA = "t string, f string, equipment_id string, creation_date date, is_open boolean"
+VERSION_SCHEMA = (
+    "work_order_id string, loaded timestamp_ntz, source string, equipment_id string, creation_date date, is_open boolean"
+)
 
 
-def _order_tracker():
-    """Per-order state function; a closure over plain names, so executors need not import this package.
+def _is_open():
+    return F.col("completion_date").isNull() & ~F.coalesce(
+        F.col("status") == F.lit(config.STATUS_CANCELLED), F.lit(False)
+    )
+
 
-    The state keeps the order's current version (load time and source file)
-    and what it contributes: its equipment, creation date and whether it is
-    open. A newer version emits -1 for the old contribution and +1 for the
-    new one. Within a batch the newest row wins by (load time, source file,
-    data columns), NULL lowest; across batches the load time and file decide,
-    since one file never spans two batches.
+def _open_order_changes(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Changes of open orders, (equipment_id, creation_date, delta), by the order versions of a micro-batch.
+
+    The newest version of each order in the batch is stored under ``path``:
+    the last by load time, source file and then the data columns, NULL lowest.
+    Across batches the load time and file decide, since one file never spans
+    two batches. A newer version takes back what the stored one counted for.
     """
-    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE] + list(_WO_COLS)
-    loaded, source = schemas.INGESTED_AT, schemas.SOURCE_FILE
-
-    def stamp(value) -> str:
-        return "" if value is None or pd.isna(value) else pd.Timestamp(value).strftime("%Y-%m-%d %H:%M:%S.%f")
-
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        new = rows.sort_values(order, na_position="first", kind="mergesort").iloc[-1]
-        version = (stamp(new[loaded]), "" if pd.isna(new[source]) else str(new[source]))
-        out = []
-        if state.exists:
-            t, f, old_eq, old_created, old_open = state.get
-            if version <= (t, f):
-                return
-            if old_open and old_eq is not None:
-                out.append((old_eq, old_created, -1))
-        is_open = bool(new["_open"])
-        eq = None if pd.isna(new["equipment_id"]) else new["equipment_id"]
-        created = None if pd.isna(new["creation_date"]) else new["creation_date"]
-        state.update((version[0], version[1], eq, created, is_open))
-        if is_open and eq is not None:
-            out.append((eq, created, 1))
-        if out:
-            yield pd.DataFrame(out, columns=["equipment_id", "creation_date", "delta"])
-
-    return track
+    spark = batch.sparkSession
+    order = [schemas.INGESTED_AT, schemas.SOURCE_FILE, *_WO_COLS]
+    newest = (
+        batch.where(F.col("work_order_id").isNotNull())
+        .groupBy("work_order_id")
+        .agg(F.max(F.struct(*order)).alias("v"))
+        .select("v.*")
+    )
+    newest.select(
+        "work_order_id",
+        F.col(schemas.INGESTED_AT).alias("loaded"),
+        F.col(schemas.SOURCE_FILE).alias("source"),
+        "equipment_id",
+        "creation_date",
+        _is_open().alias("is_open"),
+    ).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    version = F.struct("loaded", "source", "equipment_id", "creation_date", "is_open")
+    new = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/batch={batch_id}").select("work_order_id", version.alias("new"))
+    old = (
+        _earlier_batches(spark, path, VERSION_SCHEMA, batch_id)
+        .join(new, "work_order_id", "left_semi")
+        .groupBy("work_order_id")
+        .agg(F.max(version).alias("old"))
+    )
+    newer = F.col("old").isNull() | (F.struct("new.loaded", "new.source") > F.struct("old.loaded", "old.source"))
+    changed = new.join(old, "work_order_id", "left").where(newer)
+    parts = [changed.select(f"{side}.*", F.lit(delta).alias("delta")) for side, delta in (("old", -1), ("new", 1))]
+    return (
+        parts[0].unionByName(parts[1])
+        .where(F.col("is_open") & F.col("equipment_id").isNotNull())
+        .select("equipment_id", "creation_date", "delta")
+    )
 
 
 def open_orders_by_equipment(order_versions: DataFrame) -> DataFrame:
     """Open orders and the oldest open creation date per equipment, from per-order latest versions."""
     v = order_versions.select("v.*")
-    open_ = F.col("completion_date").isNull() & ~F.coalesce(
-        F.col("status") == F.lit(config.STATUS_CANCELLED), F.lit(False)
-    )
     return (
-        v.where(open_ & F.col("equipment_id").isNotNull())
+        v.where(_is_open() & F.col("equipment_id").isNotNull())
         .groupBy("equipment_id")
         .agg(F.count(F.lit(1)).alias("open_orders"), F.min("creation_date").alias("oldest_open_creation"))
     )
@@ -321,25 +316,14 @@ def start_open_orders(
 ) -> StreamingQuery:
     """Track open orders per equipment as new order versions arrive.
 
-    Per-order state lives in the streaming state store and yields +1/-1
-    changes per (equipment, creation day). Each batch folds its changes into a
+    Each batch stores the newest version of its orders and compares it with the
+    stored ones, which yields +1/-1 changes per (equipment, creation day). It folds its changes into a
     count table keyed by (equipment, creation day) — bounded by the calendar,
     not by the number of orders — written as a new version per batch id, so a
     replayed batch rewrites the same folder; the per-equipment result is then
     rewritten from it. An order closed or cancelled by a later version stops
     counting.
     """
-    open_ = F.col("completion_date").isNull() & ~F.coalesce(
-        F.col("status") == F.lit(config.STATUS_CANCELLED), F.lit(False)
-    )
-    deltas = (
-        stream.where(F.col("work_order_id").isNotNull())
-        .select(*_WO_COLS, schemas.SOURCE_FILE, schemas.INGESTED_AT, open_.alias("_open"))
-        .groupBy("work_order_id")
-        .applyInPandasWithState(
-            _order_tracker(), DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
     count_schema = T.StructType(
         [
             T.StructField("equipment_id", T.StringType()),
@@ -349,7 +333,8 @@ def start_open_orders(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("equipment_id", "creation_date").agg(F.sum("delta").alias("open_orders"))
+        deltas = _open_order_changes(batch, batch_id, f"{state_path}/orders")
+        changes = deltas.groupBy("equipment_id", "creation_date").agg(F.sum("delta").alias("open_orders"))
         previous = _previous_version(spark, state_path, batch_id)
         if previous is not None:
             changes = changes.unionByName(spark.read.schema(count_schema).parquet(previous))
@@ -366,7 +351,7 @@ def start_open_orders(
             F.min("creation_date").alias("oldest_open_creation"),
         ).write.mode("overwrite").parquet(out_path)
 
-    return _start(deltas, checkpoint, "open_orders", once).foreachBatch(merge).start()
+    return _start(stream, checkpoint, "open_orders", once).foreachBatch(merge).start()
 
 
 def _previous_version(spark: SparkSession, state_path: str, batch_id: int) -> str | None:

@@ -26,7 +26,7 @@ def _rows(df, cols):
 def test_dedup_keeps_first_delivery(spark, small, scratch):
     stream, table = replay(spark, small, schemas.INTERVENTIONS, f"{scratch}/feed")
     streams.start_dedup(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    got = spark.read.schema(streams.DEDUP_SCHEMA).parquet(f"{scratch}/out")
+    got = streams.dedup_result(spark, f"{scratch}/out")
     want = state.first_versions(table, schemas.INTERVENTIONS)
     cols = schemas.data_columns(schemas.INTERVENTIONS) + ["first_ingested_at"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -123,6 +123,6 @@ def test_restart_from_checkpoint_counts_once(spark, small, scratch):
         .agg(F.count_if(~is_late).alias("interventions"), F.count_if(is_late).alias("late_rows"))
     )
     assert _rows(got, ["day", "interventions", "late_rows"]) == _rows(want, ["day", "interventions", "late_rows"])
-    dedup = spark.read.schema(streams.DEDUP_SCHEMA).parquet(f"{scratch}/dedup")
+    dedup = streams.dedup_result(spark, f"{scratch}/dedup")
     assert dedup.count() == dedup.select("intervention_id").distinct().count()
     assert dedup.count() == table.where(F.col("intervention_id").isNotNull()).select("intervention_id").distinct().count()
