@@ -93,7 +93,7 @@ def publish_from_store(spark: SparkSession, store: str) -> DataFrame:
 def run_refresh(
     spark: SparkSession,
     layout: ingest.IngestLayout,
-    as_of: dt.date | None = None,
+    as_of: dt.date | str | None = None,
     history_store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
