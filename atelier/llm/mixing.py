@@ -111,7 +111,6 @@ def repeat_to_weights(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     taken = mix(docs, doc_id, text, source, **options).where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
     times = taken.select(F.col("doc_id").alias("_id"), "_times").where("_times != 1")
-    # The table of counts grows with the corpus, so it is not to be broadcast.
-    joined = docs.join(times.hint("merge"), docs[doc_id] == F.col("_id"), "left").where("_times is null or _times > 0")
+    joined = docs.join(times, docs[doc_id] == F.col("_id"), "left").where("_times is null or _times > 0")
     copies = F.explode(F.sequence(F.lit(1), F.coalesce("_times", F.lit(1)))).alias("_copy")
     return joined.select(*[docs[c] for c in docs.columns], copies).drop("_copy")

@@ -141,8 +141,7 @@ def repeated_phrases(docs: DataFrame, tokens: Tokens, window: int, run: int) ->
 def open_texts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """Documents with open phrases: (id, text, phrases), the phrases as structs of trigger, at and n."""
     listed = phrases.where(F.col("state") == OPEN).groupBy("doc").agg(F.collect_list(F.struct("trigger", "at", "n")).alias("phrases"))
-    # These lists grow with the corpus, so they are not to be broadcast.
-    return docs.join(listed.hint("merge"), docs["id"] == listed["doc"]).select("id", "text", "phrases")
+    return docs.join(listed, docs["id"] == listed["doc"]).select("id", "text", "phrases")
 
 
 def phrase_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +157,7 @@ def with_spans(docs: DataFrame, *repeated: DataFrame) -> DataFrame:
     for more in repeated[1:]:
         every = every.unionByName(more.select("doc", "at", "n"))
     listed = every.groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-    return docs.join(listed.hint("merge"), docs["id"] == listed["doc"], "left").select("id", "text", "spans")
+    return docs.join(listed, docs["id"] == listed["doc"], "left").select("id", "text", "spans")
 
 
 def covered(length: int, at: np.ndarray, n: np.ndarray, window: int) -> np.ndarray:

@@ -92,7 +92,7 @@ def with_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text:
     left = kept.withColumns({"_id": F.col(doc_id), "_crc": crc}).withColumn("_turn", F.row_number().over(turn.orderBy(F.lit(0))))
     right = places.withColumn("_turn", F.row_number().over(turn.orderBy("shard", "slot")))
     same = left["_id"].eqNullSafe(right["_id"]) & (left["_crc"] == right["_crc"]) & (left["_turn"] == right["_turn"])
-    return left.join(right.hint("merge"), same).select(*[left[c] for c in kept.columns], right["shard"], right["slot"])
+    return left.join(right, same).select(*[left[c] for c in kept.columns], right["shard"], right["slot"])
 
 
 def _splitters(rows: DataFrame, total: int, ranges: int, sample_keys: int) -> np.ndarray:

@@ -36,8 +36,7 @@ def described(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     large = rows.where(F.octet_length("payload") >= least_bytes).select("page_id", "payload_digest")
     last = large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(last, "payload_digest").where("page_id != refers_to").select("page_id", "payload_digest", "refers_to").distinct()
-    # Revisits grow with the crawl, so they are not to be broadcast.
-    return rows.join(revisits.hint("merge"), ["page_id", "payload_digest"], "left")
+    return rows.join(revisits, ["page_id", "payload_digest"], "left")
 
 
 def train_dictionary(pages: DataFrame, samples: int = 1000, sample_chars: int = 16_000, size: int = 64_000) -> bytes:
