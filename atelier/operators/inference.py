@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atelier import schemas
+from atelier.session import path_exists
 from atelier.sources import landing
 
 _TYPES = (
@@ -67,30 +69,25 @@ def _schema_path(folder: str, entity: str) -> str:
 
 
 def infer_and_keep(spark: SparkSession, files: DataFrame, folder: str) -> dict[str, T.StructType]:
-    """Schemas per entity: read from ``folder`` when kept there, otherwise inferred and kept.
+    """Schemas per entity: read from ``folder`` where kept there, inferred and kept for the others.
 
-    Each schema is one small JSON text per entity (the column list, never the
-    data), written with Spark so it lands on the shared storage.
+    An entity whose first file arrives after earlier runs is inferred then. Each
+    schema is one small JSON text per entity (the column list, never the data),
+    written with Spark so it lands on the shared storage.
     """
     kept: dict[str, T.StructType] = {}
-    try:
-        for row in spark.read.text(folder.rstrip("/") + "/*").collect():
-            schema = T.StructType.fromJson(json.loads(row.value))
-            kept[schema.fields[0].metadata.get("entity", "")] = schema
-    except Exception:
-        kept = {}
-    if kept:
+    for entity in schemas.ENTITIES:
+        path = _schema_path(folder, entity)
+        row = spark.read.text(path).first() if path_exists(spark, path) else None
+        if row:
+            kept[entity] = T.StructType.fromJson(json.loads(row.value))
+    missing = [e for e in schemas.ENTITIES if e not in kept]
+    if not missing:
         return kept
-    inferred = infer_columns(files).collect()
-    schemas_by_entity: dict[str, list] = {}
-    for r in inferred:
-        schemas_by_entity.setdefault(r.entity, []).append(r)
-    for entity, cols in schemas_by_entity.items():
-        fields = [
-            T.StructField(c.column_name, T._parse_datatype_string(c.data_type), True, {"entity": entity} if i == 0 else {})
-            for i, c in enumerate(sorted(cols, key=lambda c: c.position))
-        ]
-        kept[entity] = T.StructType(fields)
+    inferred = infer_columns(files.where(landing.entity_of(F.col("file_name")).isin(missing))).collect()
+    for entity in {r.entity for r in inferred}:
+        columns = sorted((r for r in inferred if r.entity == entity), key=lambda r: r.position)
+        kept[entity] = T.StructType([T.StructField(c.column_name, T._parse_datatype_string(c.data_type)) for c in columns])
         spark.createDataFrame([(kept[entity].json(),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(_schema_path(folder, entity))

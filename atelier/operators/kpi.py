@@ -13,6 +13,8 @@ Measures other than counts are rounded half up to two decimals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,20 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
+def _counter(grain: str) -> Callable[[Column], Column]:
+    """How a KPI counts where a condition holds: ``rows``, or each ``work_order`` once.
+
+    Columns keep their names in both grains. An order is on time if none of its
+    rows is late, so on-time counts are taken as all minus late. Rows without an
+    order code belong to no order.
+    """
+    if grain == "rows":
+        return _count_if
+    if grain == "work_order":
+        return lambda cond: F.count_distinct(F.when(cond, F.col("work_order_id")))
+    raise ValueError(f"grain must be 'rows' or 'work_order', not {grain!r}")
+
+
 def _desc_then_key(measure: str, *keys: str) -> list[Column]:
     return [F.col(measure).desc_nulls_last()] + [F.col(k).asc_nulls_first() for k in keys]
 
@@ -85,12 +101,13 @@ def on_time_rate(unified: DataFrame, grain: str = "rows") -> DataFrame:
     )
 
 
-def on_time_by_priority(unified: DataFrame) -> DataFrame:
-    """On-time percentage of completed rows per priority, best first."""
+def on_time_by_priority(unified: DataFrame, grain: str = "rows") -> DataFrame:
+    """On-time percentage of completed rows (or orders, by ``grain``) per priority, best first."""
+    count = _counter(grain)
     return (
         unified.where(completed_with_date())
         .groupBy("priority")
-        .agg(F.count(F.lit(1)).alias("completed_rows"), _count_if(on_time()).alias("_on_time"))
+        .agg(count(F.lit(True)).alias("completed_rows"), (count(F.lit(True)) - count(~on_time())).alias("_on_time"))
         .select("priority", "completed_rows", pct("_on_time", "completed_rows").alias("on_time_pct"))
         .orderBy(*_desc_then_key("on_time_pct", "priority"))
     )
@@ -321,12 +338,14 @@ def top_interventions_per_equipment_type(unified: DataFrame, k: int = 3) -> Data
 # ------------------------------------------------------------ technicians
 
 
-def technician_performance(unified: DataFrame) -> DataFrame:
+def technician_performance(unified: DataFrame, grain: str = "rows") -> DataFrame:
     """Per technician on 'Terminé' rows: distinct orders, on-time rate, mean hours, total cost.
 
     The on-time share is rounded to five decimals before it becomes a
-    percentage rounded to two, so 5 of 11 gives 45.46.
+    percentage rounded to two, so 5 of 11 gives 45.46. ``grain`` says whether it
+    is a share of rows or of orders.
     """
+    count = _counter(grain)
     share = F.round(
         F.col("_on_time").cast("decimal(20,0)") / F.col("_rows").cast("decimal(20,0)"), 5
     )
@@ -335,8 +354,8 @@ def technician_performance(unified: DataFrame) -> DataFrame:
         .groupBy("assigned_technician")
         .agg(
             F.count_distinct("work_order_id").alias("orders_handled"),
-            _count_if(on_time()).alias("_on_time"),
-            F.count(F.lit(1)).alias("_rows"),
+            (count(F.lit(True)) - count(~on_time())).alias("_on_time"),
+            count(F.lit(True)).alias("_rows"),
             round2(F.avg("duration_hours")).alias("mean_duration_hours"),
             round2(F.sum("total_cost")).alias("total_cost"),
         )
@@ -397,16 +416,18 @@ def _preventive_or_corrective() -> Column:
     return F.col("work_order_type").isin(config.TYPE_PREVENTIVE, config.TYPE_CORRECTIVE)
 
 
-def maintenance_mix(unified: DataFrame) -> DataFrame:
+def maintenance_mix(unified: DataFrame, grain: str = "rows") -> DataFrame:
     """Preventive versus corrective rows with an intervention: counts, shares, mean cost and hours.
 
     The share's denominator is a window over the (at most two) group rows.
+    ``grain`` says whether counts and shares are of rows or of orders; the means
+    are always over interventions.
     """
     groups = (
         unified.where(_preventive_or_corrective() & has_intervention())
         .groupBy("work_order_type")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
+            _counter(grain)(F.lit(True)).alias("row_count"),
             round2(F.avg("total_cost")).alias("mean_cost"),
             round2(F.avg("duration_hours")).alias("mean_duration_hours"),
         )
@@ -421,11 +442,13 @@ def maintenance_mix(unified: DataFrame) -> DataFrame:
     ).orderBy(F.col("row_count").desc(), F.col("work_order_type").asc())
 
 
-def preventive_ratio(unified: DataFrame) -> DataFrame:
+def preventive_ratio(unified: DataFrame, grain: str = "rows") -> DataFrame:
     """Preventive rows, corrective rows and their ratio per equipment with corrective work.
 
-    Orders without an intervention count here (one row each).
+    Orders without an intervention count here (one row each). ``grain`` says
+    whether rows or orders are counted.
     """
+    count = _counter(grain)
     ratio = F.round(
         F.col("preventive_rows").cast("decimal(20,0)") / F.col("corrective_rows").cast("decimal(20,0)"),
         2,
@@ -434,8 +457,8 @@ def preventive_ratio(unified: DataFrame) -> DataFrame:
         unified.where(_preventive_or_corrective())
         .groupBy("equipment_id", "equipment_name")
         .agg(
-            _count_if(F.col("work_order_type") == F.lit(config.TYPE_PREVENTIVE)).alias("preventive_rows"),
-            _count_if(F.col("work_order_type") == F.lit(config.TYPE_CORRECTIVE)).alias("corrective_rows"),
+            count(F.col("work_order_type") == F.lit(config.TYPE_PREVENTIVE)).alias("preventive_rows"),
+            count(F.col("work_order_type") == F.lit(config.TYPE_CORRECTIVE)).alias("corrective_rows"),
         )
         .where(F.col("corrective_rows") > 0)
         .withColumn("ratio", ratio)
@@ -463,25 +486,27 @@ def top_preventive_ratio(unified: DataFrame, k: int = 10) -> DataFrame:
 # -------------------------------------------------------------- summaries
 
 
-def executive_summary(unified: DataFrame) -> DataFrame:
+def executive_summary(unified: DataFrame, grain: str = "rows") -> DataFrame:
     """One row over the whole unified table: counts, on-time rate, MTTR, costs, preventive share.
 
     The on-time rate here uses status 'Terminé' without requiring a completion
     date, and the preventive share counts orders without an intervention, so
-    both can differ from the dedicated KPIs.
+    both can differ from the dedicated KPIs. ``grain`` says whether both are
+    shares of rows or of orders.
     """
+    count = _counter(grain)
     wtype = F.col("work_order_type")
     return unified.agg(
         F.count_distinct("equipment_id").alias("equipment_count"),
         F.count_distinct("work_order_id").alias("work_order_count"),
         F.count_distinct("intervention_id").alias("intervention_count"),
-        _count_if(status_completed() & on_time()).alias("_on_time"),
-        _count_if(status_completed()).alias("_completed"),
+        (count(status_completed()) - count(status_completed() & ~on_time())).alias("_on_time"),
+        count(status_completed()).alias("_completed"),
         F.avg("duration_hours").alias("_mttr"),
         F.sum("total_cost").alias("_total"),
         F.avg("total_cost").alias("_mean"),
-        _count_if(wtype == F.lit(config.TYPE_PREVENTIVE)).alias("_preventive"),
-        _count_if(_preventive_or_corrective()).alias("_pc"),
+        count(wtype == F.lit(config.TYPE_PREVENTIVE)).alias("_preventive"),
+        count(_preventive_or_corrective()).alias("_pc"),
     ).select(
         "equipment_count",
         "work_order_count",

@@ -287,29 +287,37 @@ def late_arrival_report(spark: SparkSession, store: str) -> DataFrame:
 # ---------------------------------------------------------- current state
 
 
-MERGE_CUTOFF = "2025-01-01 00:00:00"
-
-
-def _merged_state(spark: SparkSession, df: DataFrame, entity: str, out: str, name: str) -> DataFrame:
-    """Build a current-state table from rows loaded before the cutoff, then merge the later rows into it."""
-    cut = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
-    first = overwrite_table(state.merge_latest(None, df.where(F.col(schemas.INGESTED_AT) < cut), entity), out, f"{name}_v1")
-    stored = spark.read.parquet(first)
-    merged = state.merge_latest(stored, df.where(~(F.col(schemas.INGESTED_AT) < cut)), entity)
-    return spark.read.parquet(overwrite_table(merged, out, f"{name}_v2"))
-
-
-def latest_equipment_state(spark: SparkSession, store: str) -> DataFrame:
+def merge_current_state(
+    spark: SparkSession, rows: DataFrame, entity: str, out: str, previous: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Merge base rows into the current-state table at ``previous`` and store the new version at ``out``.
+
+    Without ``previous`` the table is built from all rows. ``since`` leaves out
+    rows loaded before that time, which ``previous`` holds already; merging rows
+    a second time changes nothing.
+    """
+    if since:
+        rows = rows.where(F.col(schemas.INGESTED_AT) >= F.lit(since).cast("timestamp_ntz"))
+    merged = state.merge_latest(spark.read.parquet(previous) if previous else None, rows, entity)
+    merged.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def latest_equipment_state(
+    spark: SparkSession, store: str, out: str | None = None, previous: str | None = None, since: str | None = None
+) -> DataFrame:
     """Merge the equipment rows into a current-state table and return its published columns."""
-    out = workspace(spark, "equipment-state")
-    merged = _merged_state(spark, base(spark, store).equipments, schemas.EQUIPMENTS, out, "equipment_state")
+    out = out or workspace(spark, "equipment-state")
+    merged = merge_current_state(spark, base(spark, store).equipments, schemas.EQUIPMENTS, out, previous, since)
     return state.current_state_view(merged, schemas.EQUIPMENTS)
 
 
-def latest_work_order_state(spark: SparkSession, store: str) -> DataFrame:
+def latest_work_order_state(
+    spark: SparkSession, store: str, out: str | None = None, previous: str | None = None, since: str | None = None
+) -> DataFrame:
     """Merge the work-order rows into a current-state table and return its published columns."""
-    out = workspace(spark, "work-order-state")
-    merged = _merged_state(spark, base(spark, store).work_orders, schemas.WORK_ORDERS, out, "work_order_state")
+    out = out or workspace(spark, "work-order-state")
+    merged = merge_current_state(spark, base(spark, store).work_orders, schemas.WORK_ORDERS, out, previous, since)
     return state.current_state_view(merged, schemas.WORK_ORDERS)
 
 
@@ -320,16 +328,27 @@ def dedupe_interventions(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def equipment_status_history(spark: SparkSession, store: str) -> DataFrame:
-    """Build the status history from rows loaded before the cutoff, merge the later rows, return the table."""
-    out = workspace(spark, "status-history")
+def equipment_status_history(
+    spark: SparkSession, store: str, out: str | None = None, previous: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Store the status periods of each equipment at ``out`` and return them.
+
+    With ``previous``, the history of all rows loaded before ``since``, only the
+    rows loaded from then on are merged into it.
+    """
+    if bool(previous) != bool(since):
+        raise ValueError("previous and since go together")
+    out = out or workspace(spark, "status-history")
     rows = base(spark, store).equipments
-    cut = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
-    old, new = rows.where(F.col(schemas.INGESTED_AT) < cut), rows.where(~(F.col(schemas.INGESTED_AT) < cut))
-    first = spark.read.parquet(overwrite_table(state.equipment_status_history(old), out, "status_history_v1"))
-    current = state.latest_versions(old, schemas.EQUIPMENTS)
-    merged = state.merge_status_history(first, current, new)
-    return spark.read.parquet(overwrite_table(merged, out, "status_history_v2"))
+    if previous:
+        start = F.lit(since).cast("timestamp_ntz")
+        current = state.latest_versions(rows.where(F.col(schemas.INGESTED_AT) < start), schemas.EQUIPMENTS)
+        new = rows.where(F.col(schemas.INGESTED_AT) >= start)
+        history = state.merge_status_history(spark.read.parquet(previous), current, new)
+    else:
+        history = state.equipment_status_history(rows)
+    history.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------------ reliability
@@ -412,9 +431,9 @@ def validate_landing_headers(spark: SparkSession, store: str) -> DataFrame:
     return landing.validate_landing_headers(_landing(spark, store))
 
 
-def infer_csv_schema(spark: SparkSession, store: str) -> DataFrame:
-    """Infer each entity's columns from its landing files, keep them in a schema folder, return them."""
-    out = workspace(spark, "schemas")
+def infer_csv_schema(spark: SparkSession, store: str, folder: str | None = None) -> DataFrame:
+    """Each entity's columns, as kept in ``folder`` or else inferred from its landing files and kept there."""
+    out = folder or workspace(spark, "schemas")
     return inference.inferred_schema_table(spark, inference.infer_and_keep(spark, _landing(spark, store), out))
 
 

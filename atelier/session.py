@@ -58,6 +58,12 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/atelier/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared work folder and read it back.
 

@@ -85,6 +85,27 @@ def test_mix_ratio_summary(unified):
     ]
 
 
+def test_orders_counted_once(spark, unified):
+    grain = "work_order"
+    assert rows(kpi.on_time_by_priority(unified, grain)) == [("Normal", 2, 100.0), ("Très urgent", 1, 0.0)]
+    assert rows(kpi.maintenance_mix(unified, grain)) == [
+        ("Maintenance corrective", 1, 50.0, 300.0, 6.0),
+        ("Maintenance préventive", 1, 50.0, 63.33, 1.0),
+    ]
+    assert rows(kpi.preventive_ratio(unified, grain)) == [("A1", "Pump 1", 1, 1, 1.0), ("A2", "Fan 2", 0, 1, 0.0)]
+    assert rows(kpi.executive_summary(unified, grain)) == [(3, 5, 5, 75.0, 2.25, 490.0, 122.5, 50.0)]
+    with pytest.raises(ValueError):
+        kpi.maintenance_mix(unified, "order")
+    # Made up: one late order of a single row beside an order of three rows, one of them late in a re-sent version.
+    visits = [("W1", True), ("W2", False), ("W2", False), ("W2", True), ("W3", False)]
+    df = spark.createDataFrame(
+        [("T", "Terminé", w, late, 1.0, 1.0) for w, late in visits],
+        "assigned_technician string, status string, work_order_id string, is_delayed boolean, duration_hours double, total_cost double",
+    )
+    assert rows(kpi.technician_performance(df))[0][:3] == ("T", 3, 60.0)
+    assert rows(kpi.technician_performance(df, grain))[0][:3] == ("T", 3, 33.33)
+
+
 def test_exploration(spark):
     wo = work_orders(spark)
     assert rows(explore.location_summary(equipments(spark))) == [(2, "North", 2)]

@@ -8,6 +8,15 @@ from atelier.operators import inference
 from atelier.sources import landing
 
 
+def test_an_entity_that_arrives_later_is_inferred(spark, scratch):
+    first = _files(spark, [("interventions_1.csv", "intervention_id,hours\nI1,2.5\n")])
+    assert set(inference.infer_and_keep(spark, first, f"{scratch}/schemas")) == {"interventions"}
+    later = _files(spark, [("interventions_2.csv", "other\nx\n"), ("work_orders_1.csv", "work_order_id,day\nW1,2025-01-31\n")])
+    kept = inference.infer_and_keep(spark, later, f"{scratch}/schemas")
+    assert kept["interventions"].simpleString() == "struct<intervention_id:string,hours:double>"
+    assert kept["work_orders"].simpleString() == "struct<work_order_id:string,day:date>"
+
+
 def _files(spark, rows):
     data = [(n, dt.datetime(2025, 7, 1), len(b), b) for n, b in rows]
     return spark.createDataFrame(data, "file_name string, modified_at timestamp_ntz, size_bytes long, body string")

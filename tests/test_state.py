@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.operators import state
+from atelier.plans import jobs
 
 
 def _eq_rows(spark):
@@ -26,6 +27,30 @@ def _eq_rows(spark):
     return spark.createDataFrame(rows, schemas.base_schema(schemas.EQUIPMENTS))
 
 
+def test_jobs_merge_into_stored_tables(spark, scratch):
+    """Later loads merge into the stored version, and merging the same rows again changes nothing."""
+    cut = dt.datetime(2024, 1, 2)
+    df = _eq_rows(spark)
+    for name in ("early", "all"):
+        for entity in schemas.ENTITIES:
+            rows = df if entity == schemas.EQUIPMENTS else spark.createDataFrame([], schemas.base_schema(entity))
+            rows = rows.where(F.col("_ingested_at") < cut) if name == "early" else rows
+            rows.write.parquet(f"{scratch}/{name}/{entity}.parquet")
+
+    def found(job, store, out, **options):
+        return sorted(map(str, job(spark, f"{scratch}/{store}", f"{scratch}/{out}", **options).collect()))
+
+    for job in (jobs.latest_equipment_state, jobs.equipment_status_history):
+        name = job.__name__
+        whole = found(job, "all", f"{name}-whole")
+        found(job, "early", f"{name}-1")
+        merged = {"previous": f"{scratch}/{name}-1", "since": str(cut)}
+        assert found(job, "all", f"{name}-2", **merged) == whole
+        assert found(job, "all", f"{name}-3", **merged) == whole
+    again = found(jobs.latest_equipment_state, "all", "again", previous=f"{scratch}/latest_equipment_state-2")
+    assert again == found(jobs.latest_equipment_state, "all", "afresh")
+
+
 def test_latest_version_ignores_order_and_partitioning(spark):
     df = _eq_rows(spark)
     a = sorted(tuple(r) for r in state.latest_versions(df, schemas.EQUIPMENTS).collect())
