@@ -127,14 +127,18 @@ def cost_outliers_by_type(interventions: DataFrame, threshold: float = 5.0) -> D
         .select("intervention_id", "intervention_type", (F.col("parts_cost") + F.col("labor_cost")).alias("total_cost")),
         "costed-interventions",
     )
-    medians = exact_percentiles(costed, "intervention_type", "total_cost", levels=(0.5,)).select(
+    counts = materialize(_frequencies(costed, "intervention_type", "total_cost"), "cost-counts")
+    medians = percentiles_by_rank(counts, "intervention_type", "total_cost", levels=(0.5,)).select(
         F.col("intervention_type").alias("_type"), F.col("p50").alias("median_cost")
     )
-    deviations = costed.join(
-        medians, costed.intervention_type.eqNullSafe(medians._type), "inner"
-    ).select("intervention_type", "median_cost", F.abs(F.col("total_cost") - F.col("median_cost")).alias("_dev"))
+    # The counted costs hold all that the second median needs; the rows are not read again for it.
+    deviations = (
+        counts.join(medians, F.col("intervention_type").eqNullSafe(F.col("_type")))
+        .groupBy("intervention_type", F.abs(F.col("total_cost") - F.col("median_cost")).alias("_dev"))
+        .agg(F.sum("_freq").alias("_freq"))
+    )
     mads = (
-        exact_percentiles(deviations, "intervention_type", "_dev", levels=(0.5,))
+        percentiles_by_rank(materialize(deviations, "deviation-counts"), "intervention_type", "_dev", levels=(0.5,))
         .select(F.col("intervention_type").alias("_t2"), F.col("p50").alias("mad_cost"))
         .join(medians, F.col("_t2").eqNullSafe(F.col("_type")), "inner")
         .select(F.col("_type").alias("intervention_type"), "median_cost", "mad_cost")
