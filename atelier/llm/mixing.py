@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-A mix is written in shards of equally many blocks, and all blocks hold equally
-many words. The blocks of a shard go to the sources by highest quotients
-``target / (2 k + 1)``, which gives each source a whole number of blocks per
-shard. A source's documents are then put in a seeded order, and its blocks are
-cut from that order, starting again at its top when it ends.
+The mix is as many words long as the corpus, and each word of it goes to a
+source by highest quotients ``target / (2 k + 1)``. So every source gets a whole
+number of words that lies next to its target, however small it is beside the
+others. A source's documents are then put in a seeded order, and its words are
+taken from the top of that order, starting again there when it ends.
 """
 
 from __future__ import annotations
@@ -44,15 +44,29 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
     return levels.select("name", "unnamed", "source_size", F.least(full.cast("double"), F.col("weight") * first).alias("target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int) -> DataFrame:
-    """Blocks of one shard for each source, by the ``blocks`` highest quotients: adds ``quota``."""
+def block_quotas(targets: DataFrame, blocks: int | Column) -> DataFrame:
+    """Blocks for each source, by the ``blocks`` highest quotients: adds ``quota``.
+
+    Only the quotients near the last one that wins are compared, a few per
+    source, so there can be as many blocks as the corpus has words.
+    """
     everything = Window.partitionBy()
-    # With n sources, this method gives none more than share * (1 + n / (2 * blocks)) + 1/2 blocks.
-    share = F.col("target") / F.sum("target").over(everything) * (blocks + F.count("*").over(everything) / 2)
-    most = targets.where("target > 0").withColumn("most", F.ceil(share + 1).cast("int"))
-    offers = most.select("name", "unnamed", F.explode(F.sequence(F.lit(0), "most")).alias("k"), "target")
-    won = offers.orderBy(F.desc(F.col("target") / (2 * F.col("k") + 1)), "unnamed", "name", "k").limit(blocks)
-    quotas = won.groupBy("name", "unnamed").agg(F.count("*").alias("quota"))
+    share = F.col("target") / F.sum("target").over(everything)
+    # With n sources, this method gives each at least share * (blocks - n / 2) - 1/2 blocks
+    # and at most share * (blocks + n / 2) + 1/2. One more on either side covers rounding.
+    spread = F.count("*").over(everything) / 2
+    bounds = targets.withColumn("blocks", F.lit(blocks)).where("target > 0").select(
+        "name",
+        "unnamed",
+        "target",
+        "blocks",
+        F.greatest(F.lit(0), F.ceil(share * (F.col("blocks") - spread) - 1.5)).cast("long").alias("sure"),
+        F.ceil(share * (F.col("blocks") + spread) + 1.5).cast("long").alias("most"),
+    )
+    offers = bounds.withColumn("open", F.col("blocks") - F.sum("sure").over(everything)).withColumn("k", F.explode(F.sequence("sure", "most")))
+    rank = F.row_number().over(Window.orderBy(F.desc(F.col("target") / (2 * F.col("k") + 1)), "unnamed", "name", "k"))
+    won = offers.withColumn("won", rank <= F.col("open"))
+    quotas = won.groupBy("name", "unnamed").agg((F.min("sure") + F.count_if("won")).alias("quota"))
     return targets.join(quotas, ["name", "unnamed"], "left").fillna(0, ["quota"])
 
 
@@ -61,8 +75,6 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    shards: int = 8,
-    blocks_per_shard: int = 8192,
     max_repeats: int = 3,
     seed: int = 42,
 ) -> DataFrame:
@@ -71,8 +83,8 @@ def mix(
     The mix is as long as the corpus. ``size`` is the number of words (null
     text: 0), ``target`` that of the row's source in words, ``taken`` counts
     repeats and is at most ``max_repeats`` times ``size``. A source's taken
-    words differ from its target by no more than about one block per shard.
-    Null is a source of its own. The same rows and seed give the same mix,
+    words differ from its target by rounding only, so one with few words has its
+    part beside any number of others. Null is a source of its own. The same rows and seed give the same mix,
     however they are partitioned. An empty table gives an empty result.
     """
     rows = stored(
@@ -88,8 +100,7 @@ def mix(
     slices = rows.groupBy("name", "unnamed", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = F.sum("slice_size").over(Window.partitionBy("name", "unnamed").orderBy("slice")) - F.col("slice_size")
     targets = source_targets(slices.groupBy("name", "unnamed").agg(F.sum("slice_size").alias("source_size")), max_repeats)
-    words = F.col("quota") * shards * F.sum("source_size").over(Window.partitionBy()) / (shards * blocks_per_shard)
-    takes = block_quotas(targets, blocks_per_shard).withColumn("words", F.least(F.round(words).cast("long"), F.col("source_size") * max_repeats))
+    takes = block_quotas(targets, F.sum("source_size").over(Window.partitionBy())).withColumn("words", F.least("quota", F.col("source_size") * max_repeats))
     starts = slices.withColumn("earlier", earlier).join(takes, ["name", "unnamed"])
 
     before = F.col("earlier") + F.sum("size").over(Window.partitionBy("name", "unnamed", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

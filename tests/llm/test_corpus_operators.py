@@ -151,6 +151,16 @@ def test_mix(spark):
     assert all(abs(sum(taken) - target) <= 0.02 * total for (_, target), taken in by_source.items())
 
 
+def test_small_sources_keep_their_part_of_the_mix(spark):
+    rows = [(i, "few words here " * (1 + i % 2), f"small {i}") for i in range(9000)] + [(9000 + i, "word " * 20_000, "large") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(docs).collect()
+    assert all(abs(r.taken - r.target) <= 1 for r in got if r.doc_id < 9000)
+    assert abs(sum(r.taken for r in got) - sum(r.size for r in got)) <= 9001
+    kept = mixing.repeat_to_weights(docs).groupBy("source").count().collect()
+    assert len(kept) == 9001
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", False, 100), ("b", False, 1), ("c", False, 9), ("", True, 10)], "name string, unnamed boolean, source_size long")
     got = {r.name: r.target for r in mixing.source_targets(sizes).collect()}
@@ -163,3 +173,13 @@ def test_quotas_match_the_highest_quotients(spark):
     won = sorted(((-t / (2 * k + 1), n) for n, t in weights.items() for k in range(30)))[:17]
     got = {r.name: r.quota for r in mixing.block_quotas(targets, 17).collect()}
     assert got == {n: sum(x == n for _, x in won) for n in weights}
+
+
+def test_quotas_of_many_blocks_match_the_highest_quotients(spark):
+    source = random.Random(5)
+    weights = {f"s{i}": source.choice([0.01, 1.0, 7.5, 900.0]) * source.random() for i in range(60)}
+    targets = spark.createDataFrame([(n, False, t) for n, t in weights.items()], "name string, unnamed boolean, target double")
+    for blocks in (20, 5000):
+        won = sorted((-t / (2 * k + 1), n) for n, t in weights.items() for k in range(blocks))[:blocks]
+        got = {r.name: r.quota for r in mixing.block_quotas(targets, blocks).collect()}
+        assert got == {n: sum(x == n for _, x in won) for n in weights}
