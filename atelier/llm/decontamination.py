@@ -5,7 +5,9 @@ writes the current word and moves on, or stays, as a random function of step
 and word says. Two windows at a small edit distance fall into step again after
 each edit, so their strings differ in few places, and a few places drawn at
 random are often all equal. Windows whose drawn places agree with an item's in
-one of many repeats are candidates, and an exact edit distance decides.
+one of many repeats are candidates, and an exact edit distance decides. As edits
+add up along a walk, a long item is represented by several short windows, each of
+which leads to the comparison of the whole item.
 """
 
 from __future__ import annotations
@@ -26,8 +28,13 @@ from atelier.llm.shingles import lower_ascii, mixed, word_hashes, words
 _LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 #: Places drawn from a walk's string in each repeat.
 PLACES = 3
-#: Chance that a drawn place agrees between an item and a copy with edits in one word of ten.
-AGREE = 0.7
+#: Windows are no longer than this: walks drift apart as edits add up.
+LONGEST = 32
+#: Windows that stand for one item, at most.
+MOST_WINDOWS = 8
+#: Chance for each window length that one repeat proposes a copy with edits in one word of ten (rounded up).
+#: Measured on 1,500 random texts a length with words deleted, which is harder to find than replaced or inserted ones.
+MEET = {4: 0.32, 8: 0.4, 16: 0.31, 32: 0.28}
 
 
 @dataclass(frozen=True)
@@ -37,10 +44,10 @@ class Items:
     ids: list
     vocabulary: np.ndarray
     texts: list[np.ndarray]
-    repeats: int
+    recall: float
     edits: float
-    #: For each window length: keys sorted, and the item of each.
-    keys: dict[int, tuple[np.ndarray, np.ndarray]]
+    #: For each window length: keys sorted, the item of each, and the window's first word in it.
+    keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _walk(text: np.ndarray, starts: np.ndarray, length: int, repeat: int, kinds: int) -> np.ndarray:
@@ -72,19 +79,31 @@ def prepare(items: list[tuple], edits: float, recall: float, least_words: int) -
     number = np.searchsorted(vocabulary, hashes)
     long = [i for i in range(len(items)) if at[i + 1] - at[i] >= least_words]
     texts = [number[at[i] : at[i + 1]] for i in long]
-    repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREE**PLACES))
     keys = {}
     for length in sorted({_window(len(t)) for t in texts}):
-        members = np.array([i for i, t in enumerate(texts) if _window(len(t)) == length])
-        found = np.concatenate([_walk(np.concatenate([texts[i] for i in members]), np.cumsum([0, *[len(texts[i]) for i in members[:-1]]]), length, r, len(vocabulary)) for r in range(repeats)])
+        windows = [(i, first) for i, t in enumerate(texts) if _window(len(t)) == length for first in _spread(len(t), length)]
+        members, firsts = np.array(windows).T
+        joined = np.concatenate([texts[i][first : first + length] for i, first in windows])
+        repeats = _repeats(length, recall)
+        found = np.concatenate([_walk(joined, np.arange(len(windows)) * length, length, r, len(vocabulary)) for r in range(repeats)])
         order = np.argsort(found, kind="stable")
-        keys[length] = found[order], np.tile(members, repeats)[order]
-    return Items([items[i][0] for i in long], vocabulary, texts, repeats, edits, keys)
+        keys[length] = found[order], np.tile(members, repeats)[order], np.tile(firsts, repeats)[order]
+    return Items([items[i][0] for i in long], vocabulary, texts, recall, edits, keys)
 
 
 def _window(n: int) -> int:
-    """Length of the windows that stand for an item of ``n`` words: the next lower power of two."""
-    return 1 << (n.bit_length() - 1)
+    """Length of the windows that stand for an item of ``n`` words: the next lower power of two, 32 at most."""
+    return min(LONGEST, 1 << (n.bit_length() - 1))
+
+
+def _spread(n: int, length: int) -> list[int]:
+    """First words of the windows that stand for an item of ``n`` words, from its start to its end."""
+    return sorted({int(x) for x in np.linspace(0, n - length, min(MOST_WINDOWS, -(-n // length)))})
+
+
+def _repeats(length: int, recall: float) -> int:
+    """Repeats after which one window of ``length`` words has proposed an edited copy with chance ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - MEET[max(length, min(MEET))]))
 
 
 def nearest(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int]:
@@ -121,35 +140,43 @@ def _leaks(items: Items, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[i
     text = np.where(items.vocabulary[place] == hashes, place, kinds)
     known = np.concatenate([[0], np.cumsum(text < kinds)])
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    candidates: set[tuple[int, int]] = set()
-    for length, (keys, members) in items.keys.items():
+    #: Last window that proposes a place, by item, document and the word where the item would start.
+    candidates: dict[tuple[int, int, int], int] = {}
+    for length, (keys, members, firsts) in items.keys.items():
         starts = np.arange(max(0, len(text) - length + 1))
         # A copy with few enough edits has few words that no item has, and stays in its document.
         enough = known[starts + length] - known[starts] >= length - math.floor(2 * length * items.edits)
         starts = starts[enough & (row[starts] == row[starts + length - 1])] if len(starts) else starts
-        for repeat in range(items.repeats if len(starts) else 0):
+        for repeat in range(_repeats(length, items.recall) if len(starts) else 0):
             found = _walk(text, starts, length, repeat, kinds)
             low = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
             hits = np.flatnonzero(keys[low] == found)
             for i, high in zip(hits, np.searchsorted(keys, found[hits], "right")):
-                candidates.update((int(m), int(starts[i])) for m in members[low[i] : high])
+                at_word = int(starts[i])
+                for m, first in zip(members[low[i] : high].tolist(), firsts[low[i] : high].tolist()):
+                    place = m, int(row[at_word]), at_word - first
+                    candidates[place] = max(at_word, candidates.get(place, 0))
     covered, marked, own = (-1, 0), np.zeros(kinds + 1, bool), -1
-    for item, first in sorted(candidates):
-        if covered[0] == item and first < covered[1]:
+    for (item, doc, first), last in sorted(candidates.items()):
+        free = covered[1] if covered[0] == item else 0
+        if last < free:
             continue
         wanted = items.texts[item]
         if item != own:
             marked[items.texts[own]] = False
             marked[wanted], own = True, item
         most = math.floor(len(wanted) * items.edits)
-        doc = row[first]
-        low, high = max(int(at[doc]), first - 2 * most), min(int(at[doc + 1]), first + len(wanted) + 2 * most)
+        low, high = max(int(at[doc]), free, first - 2 * most), min(int(at[doc + 1]), first + len(wanted) + 2 * most)
         if marked[text[low:high]].sum() < len(wanted) - most:
             continue
         edits, begin, stop = nearest(wanted, text[low:high], most)
+        if 0 < edits <= most:
+            # Walks that meet late propose a start some words off, which can cut off an end of the place.
+            low, high = max(int(at[doc]), free, low + begin - 2 * most), min(int(at[doc + 1]), low + stop + 2 * most)
+            edits, begin, stop = nearest(wanted, text[low:high], most)
         if edits <= most:
             covered = item, low + stop
-            yield int(doc), item, int(start[low + begin] - rows[doc]), int(end[low + stop - 1] - rows[doc]), edits
+            yield doc, item, int(start[low + begin] - rows[doc]), int(end[low + stop - 1] - rows[doc]), edits
 
 
 def find_leaks(

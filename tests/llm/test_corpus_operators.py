@@ -93,6 +93,24 @@ def test_leaks_under_edits(spark):
     assert all(d < 80 for d, _ in pairs)
 
 
+def test_leaks_of_long_items_under_insertions_and_deletions(spark):
+    items = [prose(2000 + i, 300).split() for i in range(40)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+
+    def changed(words: list, seed: int, kind: str) -> str:
+        source, out = random.Random(seed), list(words)
+        for at in sorted(source.sample(range(len(words)), len(words) // 10), reverse=True):
+            out[at : at + 1] = [] if kind == "deleted" else [out[at], "other"]
+        return " ".join(out)
+
+    texts = [f"{prose(i, 30)} {changed(t, i, kind)} {prose(900 + i, 30)}" for kind in ("deleted", "inserted") for i, t in enumerate(items)]
+    twice = " ".join(items[0] + items[0])
+    found = decontamination.find_leaks(table(spark, [*texts, twice]), benchmark).collect()
+    for first in (0, 40):
+        assert len({r.item_id for r in found if r.doc_id == first + r.item_id}) >= 39
+    assert [(r.item_id, r.edits) for r in found if r.doc_id == 80] == [(0, 0), (0, 0)]
+
+
 def test_shards(spark):
     texts = odd_texts() + [prose(i, 50) for i in range(200)] + ["hot " * 200] * 300
     got = sharding.assign(table(spark, texts), shards=4).collect()
