@@ -21,13 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.common import text_bytes
 
 UNDETERMINED = "und"
 PIECE = 1 << 19
+#: Texts of a language are summed in 2 to this power slices of their hashes.
+SLICE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -66,23 +68,27 @@ def learn(
     order: int = 4,
     bytes_per_language: int = 1_000_000,
     min_count: int = 3,
-    max_languages: int = 200,
 ) -> ContextTrees:
     """Context trees from the rows of ``labelled`` that have a text and a language.
 
-    Learns from a sample of about ``bytes_per_language`` bytes of whole texts
-    per language (all of them where there are fewer), chosen by a hash of the
-    text. Strings seen fewer than ``min_count`` times in a language are left
-    out of its tree. Beyond ``max_languages`` labels, those with the least text
-    are not learned. Without any labelled text, no language is learned.
+    Every label is learned, from distinct texts in the order of their hashes
+    until they hold ``bytes_per_language`` bytes (all of them where there are
+    fewer). At least one text is taken, and of each no more than its first
+    ``bytes_per_language`` characters. Strings seen fewer than ``min_count``
+    times in a language are left out of its tree; a label without any other
+    string has no tree. Without any labelled text, no language is learned.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text != ''")
-    volume = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n"))
-    shares = {r.lang: min(1.0, bytes_per_language / r.n) for r in volume.orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
-    if not shares:
-        return ContextTrees([], order, np.zeros(256, np.int64), np.zeros((1, 1), np.int32), np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32))
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = rows.select("lang", F.substring("text", 1, bytes_per_language).alias("text")).select("*", F.xxhash64("text").alias("place"), F.octet_length("text").cast("long").alias("size"))
+    # Copies have equal hashes and count once. Sums over slices of the hashes come first, so no task orders a whole language.
+    distinct = rows.groupBy("lang", "place").agg(F.max("size").alias("size")).withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
+    slices = distinct.groupBy("lang", "slice").agg(F.sum("size").alias("slice_size"))
+    earlier = F.sum("slice_size").over(Window.partitionBy("lang").orderBy("slice")) - F.col("slice_size")
+    reached = slices.withColumn("earlier", earlier).where(F.col("earlier") < bytes_per_language)
+    before = F.col("earlier") + F.sum("size").over(Window.partitionBy("lang", "slice").orderBy("place")) - F.col("size")
+    chosen = distinct.join(reached, ["lang", "slice"]).withColumn("before", before).where(F.col("before") < bytes_per_language)
+    last = chosen.groupBy("lang").agg(F.max("place").alias("last"))
+    sample = rows.join(F.broadcast(last), "lang").where(F.col("place") <= F.col("last")).groupBy("lang", "place").agg(F.first("text").alias("text")).select("lang", "text")
     counts = (
         sample.mapInArrow(lambda batches: _grams(batches, order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
@@ -90,6 +96,9 @@ def learn(
         .where(F.col("n") >= min_count)
         .toArrow()
     )
+    if not counts.num_rows:
+        none = np.zeros((0, 1), np.float32)
+        return ContextTrees([], order, np.zeros(256, np.int64), np.zeros((1, 1), np.int32), none, none)
     return _trees(counts, order)
 
 

@@ -50,6 +50,16 @@ def test_language_without_labels(spark):
     assert language_id.identify(table(spark, ["text"]), nothing).first().lang_pred == "und"
 
 
+def test_every_label_is_learned_from_few_long_texts_and_copies(spark):
+    # Made-up languages, each of one letter pair: many labels, and one with copies of a single long text.
+    rows = [(f"{chr(0x4E00 + i)}{chr(0x5E00 + i)} " * 20, f"l{i:03}") for i in range(230)]
+    rows += [(in_language("aa", 1, 4000), "aa")] * 30 + [(in_language("bb", i, 4000), "bb") for i in range(5)]
+    learned = language_id.learn(spark.createDataFrame(rows, "text string, lang string"), order=2, bytes_per_language=3000)
+    assert learned.languages == sorted({lang for _, lang in rows})
+    got = language_id.identify(table(spark, [in_language("aa", 7), in_language("bb", 7), rows[229][0]]), learned).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["aa", "bb", "l229"]
+
+
 def test_archives_round_trip(spark, scratch):
     html = "<p>" + prose(1, 400) + "</p>"
     rows = [(1, "http://a/ b\r\nX: y", html), (2, None, html), (3, "u", None), (4, "u", "é"), (5, "u", "é"), (6, "u", html)]
