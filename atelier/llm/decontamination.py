@@ -48,6 +48,8 @@ class Items:
     edits: float
     #: For each window length: keys sorted, the item of each, and the window's first word in it.
     keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    #: Short items, which are only looked for word for word, by their word numbers.
+    short: dict[int, dict[bytes, list[int]]]
 
 
 def _walk(text: np.ndarray, starts: np.ndarray, length: int, repeat: int, kinds: int) -> np.ndarray:
@@ -70,25 +72,30 @@ def _walk(text: np.ndarray, starts: np.ndarray, length: int, repeat: int, kinds:
 
 
 def prepare(items: list[tuple], edits: float, recall: float, least_words: int) -> Items:
-    """Word numbers and keys of ``items`` (id, text) of ``least_words`` words or more."""
+    """Word numbers of ``items`` (id, text) that have words, with keys for those of ``least_words`` or more."""
     data, rows = text_bytes(pa.array([text for _, text in items], pa.string()))
     data = lower_ascii(data)
     start, end, at = words(data, rows, _LETTERS)
     hashes = word_hashes(data, start, end)
     vocabulary = np.unique(hashes)
     number = np.searchsorted(vocabulary, hashes)
-    long = [i for i in range(len(items)) if at[i + 1] - at[i] >= least_words]
-    texts = [number[at[i] : at[i + 1]] for i in long]
+    worded = [i for i in range(len(items)) if at[i + 1] > at[i]]
+    texts = [number[at[i] : at[i + 1]] for i in worded]
+    short: dict[int, dict[bytes, list[int]]] = {}
+    for i, t in enumerate(texts):
+        if len(t) < least_words:
+            short.setdefault(len(t), {}).setdefault(t.astype(np.int64).tobytes(), []).append(i)
+    long = [(i, t) for i, t in enumerate(texts) if len(t) >= least_words]
     keys = {}
-    for length in sorted({_window(len(t)) for t in texts}):
-        windows = [(i, first) for i, t in enumerate(texts) if _window(len(t)) == length for first in _spread(len(t), length)]
+    for length in sorted({_window(len(t)) for _, t in long}):
+        windows = [(i, first) for i, t in long if _window(len(t)) == length for first in _spread(len(t), length)]
         members, firsts = np.array(windows).T
         joined = np.concatenate([texts[i][first : first + length] for i, first in windows])
         repeats = _repeats(length, recall)
         found = np.concatenate([_walk(joined, np.arange(len(windows)) * length, length, r, len(vocabulary)) for r in range(repeats)])
         order = np.argsort(found, kind="stable")
         keys[length] = found[order], np.tile(members, repeats)[order], np.tile(firsts, repeats)[order]
-    return Items([items[i][0] for i in long], vocabulary, texts, recall, edits, keys)
+    return Items([items[i][0] for i in worded], vocabulary, texts, recall, edits, keys, short)
 
 
 def _window(n: int) -> int:
@@ -140,6 +147,15 @@ def _leaks(items: Items, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[i
     text = np.where(items.vocabulary[place] == hashes, place, kinds)
     known = np.concatenate([[0], np.cumsum(text < kinds)])
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    for length, wanted in items.short.items():
+        starts = np.arange(max(0, len(text) - length + 1))
+        starts = starts[(known[starts + length] - known[starts] == length) & (row[starts] == row[starts + length - 1])] if len(starts) else starts
+        opening = np.zeros(kinds + 1, bool)
+        opening[[items.texts[members[0]][0] for members in wanted.values()]] = True
+        for first in starts[opening[text[starts]]].tolist():
+            doc = int(row[first])
+            for item in wanted.get(text[first : first + length].astype(np.int64).tobytes(), ()):
+                yield doc, item, int(start[first] - rows[doc]), int(end[first + length - 1] - rows[doc]), 0
     #: Last window that proposes a place, by item, document and the word where the item would start.
     candidates: dict[tuple[int, int, int], int] = {}
     for length, (keys, members, firsts) in items.keys.items():
@@ -197,8 +213,8 @@ def find_leaks(
     if ``edits`` times the item's words, rounded down, or fewer insertions,
     deletions and replacements of words turn the item into it. ``recall`` is the
     chance to propose a copy with an edit in every tenth word; exact copies are
-    always found. Items of fewer than ``least_words`` words are not looked for:
-    such phrases occur by themselves. Null texts hold nothing. Every text is
+    always found. Items of fewer than ``least_words`` words are looked for word
+    for word only. Null texts and items without a word hold nothing. Every text is
     searched whole, once for each ``block`` of items; only a block is sent to
     the executors at a time.
     """
@@ -233,7 +249,10 @@ def find_leaks(
     return result
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs``, all columns unchanged, without the documents that hold a benchmark item."""
-    leaking = find_leaks(docs, benchmark, doc_id, **options).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(leaking, doc_id, "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", least_words: int = 8, **options) -> DataFrame:
+    """``docs``, all columns unchanged, without the documents that hold a benchmark item of ``least_words`` words or more.
+
+    Shorter phrases occur by themselves, so they don't tell that a document holds the benchmark.
+    """
+    leaks = find_leaks(docs, benchmark, doc_id, least_words=least_words, **options).where(F.col("item_words") >= least_words)
+    return docs.join(leaks.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti").select(docs.columns)

@@ -121,6 +121,14 @@ def test_leaks_of_long_items_under_insertions_and_deletions(spark):
     assert [(r.item_id, r.edits) for r in found if r.doc_id == 80] == [(0, 0), (0, 0)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who are you?"), (2, "yes"), (3, "?!")], "item_id long, text string")
+    docs = table(spark, ["Well, who ARE you then? Yes.", "who is you", "who are", "you", None])
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_byte, r.end_byte, r.edits, r.item_words) for r in found) == [(0, 1, 6, 17, 0, 3), (0, 2, 24, 27, 0, 1)]
+    assert decontamination.without_leaks(docs, benchmark).count() == 5
+
+
 def test_shards(spark):
     texts = odd_texts() + [prose(i, 50) for i in range(200)] + ["hot " * 200] * 300
     got = sharding.assign(table(spark, texts), shards=4).collect()
