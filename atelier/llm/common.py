@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +65,13 @@ def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The positions start[0] .. start[0] + length[0] - 1, start[1] .. and so on, in one array."""
     ends = np.cumsum(length)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - length), length)
+
+
+def word_lists(data: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of ``data``, which are separated by spaces, in lists of about ``size`` bytes."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import decontamination, language_id, mixing, near_duplicates, passage_dedup, sharding, substring_dedup, token_counts, web_archives, winnowing
+from atelier.llm import (
+    decontamination,
+    fill_in_middle,
+    language_id,
+    mixing,
+    near_duplicates,
+    passage_dedup,
+    quality_rules,
+    sharding,
+    source_divergence,
+    substring_dedup,
+    token_counts,
+    web_archives,
+    winnowing,
+)
 from atelier.llm.common import read_table
 from atelier.session import workspace
 
@@ -71,3 +85,28 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without passages of 20 words that occur earlier in the corpus."""
     left = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut in three between lines and rearranged, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(text.cast("binary"), 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (back, "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text, and whether it passes all quality rules.
+
+    ``base_failed`` marks texts of fewer than 10 words and those with more than
+    a fifth of their words in repeated windows.
+    """
+    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    kept = ~base_failed & F.col("failed_rule").isNull()
+    return judged.select("doc_id", *quality_rules.MEASURES, base_failed.alias("base_failed"), kept.alias("kept"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence.audit(read_table(spark, folder, "documents"))
