@@ -265,21 +265,24 @@ def cost_rollup_location_type(unified: DataFrame) -> DataFrame:
 
     The overall row is there even if nothing was costed.
     """
-    gid = F.grouping_id("location", "equipment_type")
-    level = (
-        F.when(gid == 0, F.lit("location_type"))
-        .when(gid == 1, F.lit("location"))
-        .otherwise(F.lit("all"))
-    )
-    levels = (
+    cells = (
         unified.where(costed_rows())
-        .rollup("location", "equipment_type")
-        .agg(level.alias("level"), F.sum("total_cost").alias("_total"), F.count(F.lit(1)).alias("intervention_count"))
-        .select("level", "location", "equipment_type", round2("_total").alias("total_cost"), "intervention_count")
+        .groupBy("location", "equipment_type")
+        .agg(F.sum("total_cost").alias("_total"), F.count(F.lit(1)).alias("_n"))
     )
-    only = unified.sparkSession.range(1).select(F.lit("all").alias("level"))
-    overall = only.join(levels.where("level = 'all'"), "level", "left").fillna(0, ["intervention_count"])
-    return levels.where("level != 'all'").unionByName(overall)
+    sums = (F.sum("_total").alias("_total"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"))
+    levels = {"location_type": cells, "location": cells.groupBy("location").agg(*sums), "all": cells.agg(*sums)}
+    none = F.lit(None).cast("string")
+    rows = [
+        df.select(
+            F.lit(level).alias("level"),
+            *[(F.col(c) if c in df.columns else none).alias(c) for c in ("location", "equipment_type")],
+            round2("_total").alias("total_cost"),
+            F.col("_n").alias("intervention_count"),
+        )
+        for level, df in levels.items()
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def cost_pareto_equipment(unified: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ drops them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier import schemas
+from atelier.session import materialize
 
 
 class BaseTables(NamedTuple):
@@ -85,3 +87,18 @@ def overwrite_table(df: DataFrame, store: str, name: str) -> str:
     path = table_path(store, name)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[int]) -> None:
+    """Replace the partitions of a Parquet table in which ``column`` has one of ``values`` by ``rows``.
+
+    All other partitions stay untouched. ``rows`` may be made from the partitions
+    it replaces: it is stored in the work folder first. A partition for which it
+    has no row is left empty. Each partition is replaced as a whole, so a job that
+    dies in between leaves some of them old and some new, and can be run again.
+    """
+    staged = materialize(rows, "partitions")
+    filled = {r[0] for r in staged.select(column).distinct().collect()}
+    staged.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for value in set(values) - filled:
+        staged.where("false").drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
