@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,19 +68,24 @@ def _schema_path(folder: str, entity: str) -> str:
     return f"{folder.rstrip('/')}/{entity}"
 
 
+def kept_schema(spark: SparkSession, folder: str, entity: str) -> T.StructType | None:
+    """The schema kept for an entity in ``folder``, or None."""
+    path = _schema_path(folder, entity)
+    row = spark.read.text(path).first() if path_exists(spark, path) else None
+    return T.StructType.fromJson(json.loads(row.value)) if row else None
+
+
+def keep_schema(spark: SparkSession, folder: str, entity: str, schema: T.StructType) -> None:
+    """Keep an entity's schema in ``folder``: one small JSON text, on the shared storage that Spark writes to."""
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(_schema_path(folder, entity))
+
+
 def infer_and_keep(spark: SparkSession, files: DataFrame, folder: str) -> dict[str, T.StructType]:
     """Schemas per entity: read from ``folder`` where kept there, inferred and kept for the others.
 
-    An entity whose first file arrives after earlier runs is inferred then. Each
-    schema is one small JSON text per entity (the column list, never the data),
-    written with Spark so it lands on the shared storage.
+    An entity whose first file arrives after earlier runs is inferred then.
     """
-    kept: dict[str, T.StructType] = {}
-    for entity in schemas.ENTITIES:
-        path = _schema_path(folder, entity)
-        row = spark.read.text(path).first() if path_exists(spark, path) else None
-        if row:
-            kept[entity] = T.StructType.fromJson(json.loads(row.value))
+    kept = {e: schema for e in schemas.ENTITIES if (schema := kept_schema(spark, folder, e))}
     missing = [e for e in schemas.ENTITIES if e not in kept]
     if not missing:
         return kept
@@ -88,12 +93,25 @@ def infer_and_keep(spark: SparkSession, files: DataFrame, folder: str) -> dict[s
     for entity in {r.entity for r in inferred}:
         columns = sorted((r for r in inferred if r.entity == entity), key=lambda r: r.position)
         kept[entity] = T.StructType([T.StructField(c.column_name, T._parse_datatype_string(c.data_type)) for c in columns])
-        spark.createDataFrame([(kept[entity].json(),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(_schema_path(folder, entity))
+        keep_schema(spark, folder, entity, kept[entity])
     return kept
 
 
+def infer_types(rows: DataFrame, raw: dict[str, Column], share: float = 0.9) -> dict[str, T.DataType]:
+    """Type of each column of raw text: the first that fits ``share`` of its non-empty values or more, else text.
+
+    What doesn't fit is for the load to set aside. A column without values is text.
+    """
+    tests = [F.count_if(text != "").alias(f"n{i}") for i, text in enumerate(raw.values())]
+    tests += [F.count_if(text.rlike(p)).alias(f"{t}{i}") for i, text in enumerate(raw.values()) for t, p in _TYPES]
+    counts = rows.agg(*tests).first()
+    types = {}
+    for i, name in enumerate(raw):
+        fits = (t for t, _ in _TYPES if counts[f"n{i}"] and counts[f"{t}{i}"] >= share * counts[f"n{i}"])
+        types[name] = T._parse_datatype_string(next(fits, "string"))
+    return types
+
+
 def inferred_schema_table(spark: SparkSession, kept: dict[str, T.StructType]) -> DataFrame:
     """The kept schemas as rows: entity, position, column_name, data_type, column_count."""
     rows = [

@@ -1,9 +1,10 @@
 """The landing folder: routing files to entities, checking headers, parsing lines.
 
-Everything here works on a DataFrame of files with the columns file_name
-(relative to the landing folder), modified_at, size_bytes and body (the whole
-text). :func:`read_landing_folder` builds it from a folder with Spark's
-``binaryFile`` source; the streaming loader builds the same shape per batch.
+Files come in two shapes. A listing has one row per file: file_name (relative to
+the landing folder), modified_at, size_bytes and body (the whole text);
+:func:`read_landing_folder` builds it from a folder. The loaders read lines
+instead, with Spark's text source, which splits a large file over many tasks;
+:func:`numbered_lines` gives these lines their numbers.
 
 A file belongs to an entity when its name has no folder part, starts with the
 entity name and ends with ``.csv`` (both case-sensitive). Lines split at LF;
@@ -13,11 +14,14 @@ end is dropped. The first line is the header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier import schemas
+from atelier.session import materialize
 
 BOM = "\ufeff"
 
@@ -36,7 +40,44 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return landing_frame(spark.read.format("binaryFile").load(folder))
 
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+#: What the text source tells of each line: its file, and where the part begins that it was read from.
+LINE_COLUMNS = ("value", "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start")
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """Lines of files with their numbers, however the files were split: (file_name, line_number, line, is_utf8).
+
+    ``raw`` has the ``LINE_COLUMNS`` of a read with line separator LF. The header
+    is line 0. A CR right before an LF is removed, as is a byte-order mark. The
+    lines are stored first with their order inside each part; the parts of a file
+    are then counted, and each continues where the one before it ends. So numbers
+    don't depend on how a later read would split the files.
+    """
+    split = ["file_name", "file_block_start"]
+    stored = materialize(raw.withColumn("_at", F.monotonically_increasing_id()), "lines")
+    parts = stored.groupBy(*split).agg(
+        F.min("_at").alias("_first"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.octet_length("value")).alias("_bytes"),
+        F.any_value("file_size").alias("_size"),
+    )
+    whole = Window.partitionBy("file_name")
+    before = whole.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    # What a file has beyond its lines and an LF for each: the byte-order mark, less the LF that its end may lack.
+    rest = F.col("_size") - F.sum(F.col("_bytes") + F.col("_lines")).over(whole)
+    parts = parts.select(
+        *split,
+        (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.when(rest.isin(-1, len(BOM.encode()) - 1), F.sum("_lines").over(whole) - 1).alias("_open_line"),
+    )
+    number = F.col("_at") + F.col("_shift")
+    had_lf = ~number.eqNullSafe(F.col("_open_line"))
+    return stored.join(parts, split).select(
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        number.cast("int").alias("line_number"),
+        _strip_cr(F.col("value"), had_lf).alias("line"),
+        F.is_valid_utf8("value").alias("is_utf8"),
+    )
 
 
 def landing_frame(raw: DataFrame) -> DataFrame:
@@ -157,35 +198,47 @@ def _typed_value(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, present & value.isNull()
 
 
-def parse_lines(lines: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
-    """Split data lines at ',' into typed columns; returns (rows, quarantined lines).
+def typed_rows(lines: DataFrame, fields: Iterable[tuple[str, T.DataType]], raw_of: Callable[[str], Column]) -> DataFrame:
+    """Lines as typed columns with their rescued values, file and line number.
 
-    A line with the wrong field count is quarantined. A non-empty value that
-    does not parse becomes NULL, and ``_rescued_data`` holds a JSON object from
-    column name to raw text for those values (NULL when there are none).
+    ``raw_of`` gives the raw text of a column. A non-empty value that does not
+    parse becomes NULL, and ``_rescued_data`` holds a JSON object from column name
+    to raw text for those values (NULL when there are none).
     """
-    fields = schemas.DATA_FIELDS[entity]
-    split = lines.withColumn("_f", F.split(F.col("line"), ",", -1))
-    bad = split.where(F.size("_f") != len(fields)).select(
-        F.lit(entity).alias("entity"),
-        "file_name",
-        "line_number",
-        "line",
-        F.size("_f").cast("int").alias("field_count"),
-    )
-    good = split.where(F.size("_f") == len(fields))
     values, rescues = [], []
-    for i, (name, dtype) in enumerate(fields):
-        raw = F.col("_f").getItem(i)
+    for name, dtype in fields:
+        raw = raw_of(name)
         value, rescued = _typed_value(raw, dtype)
         values.append(value.cast(dtype).alias(name))
         rescues.append(F.when(rescued, F.struct(F.lit(name).alias("key"), raw.alias("value"))))
     entries = F.filter(F.array(*rescues), lambda e: e.isNotNull())
-    rescued_json = F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries)))
-    rows = good.select(
+    return lines.select(
         *values,
-        rescued_json.alias(schemas.RESCUED),
+        F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries))).alias(schemas.RESCUED),
         F.col("file_name").alias(schemas.SOURCE_FILE),
         F.col("line_number").alias(schemas.LINE_NUMBER),
     )
-    return rows, bad
+
+
+def quarantined(lines: DataFrame, entity: str) -> DataFrame:
+    """Lines whose fields ``_f`` are not as many as they should be."""
+    return lines.select(F.lit(entity).alias("entity"), "file_name", "line_number", "line", F.size("_f").cast("int").alias("field_count"))
+
+
+def parse_lines(lines: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Split data lines at ',' into typed columns; returns (rows, quarantined lines).
+
+    A line with the wrong field count is quarantined.
+    """
+    fields = schemas.DATA_FIELDS[entity]
+    place = {name: i for i, (name, _) in enumerate(fields)}
+    split = lines.withColumn("_f", F.split(F.col("line"), ",", -1))
+    right = F.size("_f") == len(fields)
+    return typed_rows(split.where(right), fields, lambda name: F.col("_f").getItem(place[name])), quarantined(split.where(~right), entity)
+
+
+def split_quoted(line: Column) -> Column:
+    """Fields of a line, split at commas outside double quotes; the quotes are dropped."""
+    # Between quotes, every second piece is outside. No line holds a line feed, so that can mark the cuts.
+    cut = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece))
+    return F.when(line.contains('"'), F.split(F.array_join(cut, ""), "\n", -1)).otherwise(F.split(line, ",", -1))

@@ -122,3 +122,23 @@ def test_restart_loads_each_file_once(spark, scratch):
     rows = ingest.read_loaded_table(spark, layout, "interventions").collect()
     keys = [(r._source_file, r._line_number) for r in rows]
     assert len(keys) == 18 and len(set(keys)) == 18
+
+
+def test_one_large_file_loads_in_parts_with_its_line_numbers(spark, scratch):
+    land, before = os.path.join(scratch, "landing"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    lines = [f"IV{i},WO{i % 7},{'Réglage' * (i % 5)},2025-07-01T10:00:00,{i},0,1" for i in range(3000)]
+    _write(land, "interventions a+b é.csv", "﻿" + "\r\n".join([IV_HEADER, *lines]) + "\r", 1_750_000_000)
+    _write(land, "interventions_b.csv", "\n".join([IV_HEADER, *lines[:900], "too,few"]) + "\r\n", 1_750_000_001)
+    layout = ingest.IngestLayout(landing=land, store=os.path.join(scratch, "s"), state=os.path.join(scratch, "st"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        ingest.load_entity(spark, layout, "interventions")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r._source_file, r._line_number): r for r in ingest.read_loaded_table(spark, layout, "interventions").collect()}
+    assert len(got) == 3900
+    assert all(r.intervention_id == f"IV{n - 1}" for (_, n), r in got.items())
+    # The first file ends in a CR without an LF: that CR belongs to the last value.
+    assert [n for (_, n), r in got.items() if r._rescued_data] == [3000]
+    assert {f for f, _ in got} == {"interventions a+b é.csv", "interventions_b.csv"}
+    assert [r.line_number for r in spark.read.parquet(layout.quarantine("interventions")).collect()] == [901]
