@@ -28,6 +28,40 @@ CRITICALITY_LABELS = ("Critique", "Important", "Standard")
 PRIORITY_SCORES = (("Très urgent", 4), ("Urgent", 3), ("Normal", 2))
 PRIORITY_DEFAULT_SCORE = 1
 
+# The labels of each column, as they should be written.
+LABELS = {
+    "equipments": {
+        "criticality": ("Critique", "Important", "Standard"),
+        "status": ("En service", "En maintenance", "Arrêté", "Hors service"),
+    },
+    "work_orders": {
+        "work_order_type": (
+            "Maintenance préventive",
+            "Maintenance corrective",
+            "Inspection",
+            "Amélioration",
+            "Maintenance conditionnelle",
+        ),
+        "status": ("Terminé", "En cours", "Planifié", "Annulé"),
+        "priority": ("Très urgent", "Urgent", "Normal", "Faible"),
+    },
+    "interventions": {
+        "intervention_type": (
+            "Réparation",
+            "Remplacement de pièce",
+            "Réglage",
+            "Contrôle",
+            "Graissage",
+            "Diagnostic",
+            "Nettoyage",
+            "Soudure",
+        ),
+    },
+}
+
+# Hours that a technician can work in a week.
+WEEKLY_CAPACITY_HOURS = 35
+
 # Age bands in years: (exclusive upper bound, label); the last label catches the rest.
 AGE_BANDS = ((2, "Neuf"), (5, "Récent"), (10, "Mature"))
 AGE_BAND_LAST = "Ancien"

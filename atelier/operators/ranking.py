@@ -72,6 +72,40 @@ def global_running_total(
     )
 
 
+def running_totals_by_key(df: DataFrame, key: str, order: list[Column], value: str, rank_col: str, before_col: str) -> DataFrame:
+    """Add each row's rank (1, 2, 3...) within its ``key`` and the sum of ``value`` over the rows before it there.
+
+    ``order`` must be a total order within a key. Rows are range-partitioned by key
+    and order, so a key with a third of all rows spreads over many tasks; each part
+    of a key then continues from the counts and sums of its earlier parts. Those
+    are one row per part and key.
+    """
+    spark = df.sparkSession
+    path = workspace(spark, "ranked-by-key")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(n, F.col(key), *order).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    inside = Window.partitionBy(_PART, key).orderBy(*order)
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        ranged.groupBy(_PART, key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+        .select(
+            _PART,
+            key,
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rank_offset"),
+            F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_total_offset"),
+        )
+    )
+    upto = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumns({"_local_rank": F.row_number().over(inside), "_local_before": upto - F.col(value)})
+    return (
+        local.join(parts, [_PART, key])
+        .withColumns({rank_col: F.col("_local_rank") + F.col("_rank_offset"), before_col: F.col("_local_before") + F.col("_total_offset")})
+        .drop(_PART, "_local_rank", "_local_before", "_rank_offset", "_total_offset")
+    )
+
+
 def run_starts(
     df: DataFrame,
     key: str,

@@ -12,6 +12,8 @@ operators in :mod:`atelier.operators` take it as an argument for other runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from atelier import config, schemas
@@ -19,9 +21,11 @@ from atelier.operators import (
     distribution,
     enrich,
     explore,
+    forecast,
     inference,
     kpi,
     models,
+    planning,
     quality,
     reliability,
     state,
@@ -29,7 +33,7 @@ from atelier.operators import (
 )
 from atelier.plans import publish
 from atelier.plans import unified as unified_plan
-from atelier.session import tune, workspace
+from atelier.session import materialize, tune, workspace
 from atelier.sources import landing
 from atelier.sources.tables import BaseTables, overwrite_table, read_base_tables, read_landing_table
 
@@ -196,6 +200,11 @@ def build_maintenance_unified(spark: SparkSession, store: str) -> DataFrame:
     return unified_plan.store_unified(spark, base(spark, store), out, AS_OF)
 
 
+def build_clean_unified(spark: SparkSession, store: str) -> DataFrame:
+    """Store cleaned base tables and the unified table made from them under a new work folder; returns the latter."""
+    return unified_plan.store_clean_unified(spark, base(spark, store), workspace(spark, "clean"), AS_OF)
+
+
 def merge_unified_incremental(spark: SparkSession, store: str) -> DataFrame:
     """Build from rows loaded before 2025-01-01, then merge the later rows as one increment."""
     out = workspace(spark, "unified-incremental")
@@ -498,3 +507,39 @@ def first_time_fix_rate(spark: SparkSession, store: str) -> DataFrame:
 
 
 equipment_type_cost_trend = _kpi(kpi.equipment_type_cost_trend)
+
+
+# --------------------------------------------------------------- planning
+
+
+def open_order_schedule(spark: SparkSession, store: str) -> DataFrame:
+    return planning.open_order_schedule(_order_state(spark, store), AS_OF)
+
+
+def preventive_effect_on_failures(spark: SparkSession, store: str) -> DataFrame:
+    """Services from 2023-01-31 to 2025-05-31, so that 30 days on either side are recorded."""
+    first, last = dt.date(2023, 1, 31), dt.date(2025, 5, 31)
+    return planning.preventive_effect_on_failures(_order_state(spark, store), _equipment_state(spark, store), first, last)
+
+
+def preventive_due_list(spark: SparkSession, store: str) -> DataFrame:
+    return planning.preventive_due_list(_order_state(spark, store), AS_OF)
+
+
+def work_order_scorecard(spark: SparkSession, store: str) -> DataFrame:
+    return planning.work_order_scorecard(_order_state(spark, store), _equipment_state(spark, store))
+
+
+def technician_utilisation(spark: SparkSession, store: str) -> DataFrame:
+    return planning.technician_utilisation(_deduped_interventions(spark, store), _order_state(spark, store))
+
+
+def parts_cost_by_manufacturer(spark: SparkSession, store: str) -> DataFrame:
+    return planning.parts_cost_by_manufacturer(_deduped_interventions(spark, store), _order_state(spark, store), _equipment_state(spark, store))
+
+
+def maintenance_cost_forecast(spark: SparkSession, store: str) -> DataFrame:
+    """The second quarter of 2025, from what is known before it."""
+    first = dt.date(2025, 4, 1)
+    costs = forecast.monthly_costs(_deduped_interventions(spark, store), _order_state(spark, store), _equipment_state(spark, store), first)
+    return forecast.maintenance_cost_forecast(materialize(costs, "monthly-costs"), first)
