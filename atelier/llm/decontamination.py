@@ -255,4 +255,5 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     Shorter phrases occur by themselves, so they don't tell that a document holds the benchmark.
     """
     leaks = find_leaks(docs, benchmark, doc_id, least_words=least_words, **options).where(F.col("item_words") >= least_words)
-    return docs.join(leaks.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti").select(docs.columns)
+    leaking = leaks.select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaking, docs[doc_id] == leaking["leaking"], "left_anti")

@@ -225,12 +225,16 @@ def identify(docs: DataFrame, trees: ContextTrees, doc_id: str = "doc_id", text:
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, bits_per_byte double").withColumnRenamed("id", doc_id)
 
 
-def keep_identified(docs: DataFrame, trees: ContextTrees, text: str = "text", max_bits_per_byte: float = 8.0) -> DataFrame:
+def keep_identified(docs: DataFrame, trees: ContextTrees, text: str = "text", max_bits_per_byte: float = 5.0, spare_bits: float = 64.0) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text is in a learned language.
 
     Left out are texts that are null or have no letter, and texts that every
-    language codes in more than ``max_bits_per_byte`` bits, that is, worse than
-    plain bytes.
+    language codes in more than ``max_bits_per_byte`` bits. Texts may take
+    ``spare_bits`` more as a whole, since a few words tell little. An empty table
+    gives an empty result.
+
+    Texts of learned languages take about 2 bits a byte, under 4 in 99 of 100
+    cases; texts in another language with the same alphabet take 5.5 to 7.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
@@ -239,6 +243,9 @@ def keep_identified(docs: DataFrame, trees: ContextTrees, text: str = "text", ma
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, _, per_byte = judge(shared.value, batch.column(place))
-            yield batch.filter(pa.array((best >= 0) & (per_byte <= max_bits_per_byte)))
+            size = np.maximum(pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(), 1)
+            yield batch.filter(pa.array((best >= 0) & (per_byte <= max_bits_per_byte + spare_bits / size)))
 
-    return docs.mapInArrow(run, docs.schema)
+    # Plain names on the way, as a name with a dot can't be passed.
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

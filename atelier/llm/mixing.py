@@ -120,8 +120,8 @@ def repeat_to_weights(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     A document that the mix takes in part counts as taken if that is half of it
     or more. Documents without words, and rows without an id, stay once.
     """
-    taken = mix(docs, doc_id, text, source, **options).where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    times = taken.select(F.col("doc_id").alias("_id"), "_times").where("_times != 1")
-    joined = docs.join(times, docs[doc_id] == F.col("_id"), "left").where("_times is null or _times > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.coalesce("_times", F.lit(1)))).alias("_copy")
-    return joined.select(*[docs[c] for c in docs.columns], copies).drop("_copy")
+    taken = mix(docs, doc_id, text, source, **options).where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    # The row travels as one value, so no name of its columns can clash with those beside it.
+    rows = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))
+    joined = rows.join(taken.where("times != 1").withColumnRenamed("doc_id", "id"), "id", "left").where("times is null or times > 0")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1)))).alias("copy")).select("row.*")

@@ -5,14 +5,16 @@ sets that agree in a band of their MinHash signatures fall into one bucket, and
 buckets that share a document into one cluster. A cluster is a bound on where
 links can be, not a result: inside it, each pair that shares a band is compared
 a batch of hashes at a time and dropped as soon as the posterior probability
-that it is similar enough falls under a chosen bound. The pairs that are left
-are compared on their full sets.
+that it is similar enough falls under a chosen bound. That happens first on the
+signatures alone, one byte a hash, which splits clusters of documents that have
+only a frame in common. Texts are fetched for what is left, and pairs that pass
+the same tests are compared on their full sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,6 +80,7 @@ def _described(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[p
             keys = np.zeros((high - low, how.bands), np.uint64)
             for k in range(how.band):
                 keys = mixed(keys + signed[:, k :: how.band] + np.arange(how.bands, dtype=np.uint64) * np.uint64(1 << 40))
+            short = signed.astype(np.uint8)
             sums = np.concatenate([[0], np.cumsum(sets, dtype=np.uint64)])
             scrambled = np.concatenate([[0], np.cumsum(mixed(sets + np.uint64(1)), dtype=np.uint64)])
             yield pa.RecordBatch.from_arrays(
@@ -87,24 +90,22 @@ def _described(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[p
                     pa.array((sums[at[1:]] - sums[at[:-1]]).view(np.int64)),
                     pa.array((scrambled[at[1:]] - scrambled[at[:-1]]).view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, how.bands, dtype=np.int32), keys.view(np.int64).ravel()),
+                    pa.array([row.tobytes() for row in short], pa.binary()),
                 ],
-                ["id", "n_shingles", "set_a", "set_b", "bands"],
+                ["id", "n_shingles", "set_a", "set_b", "bands", "signature"],
             )
 
 
-def _links(group: pa.Table, how: Similarity) -> pa.Table:
-    """Links each document of a block pair to the smallest id that it reaches over full sets similar enough."""
-    order = pc.sort_indices(group.column("id"))
-    group = group.take(order)
-    data, rows = text_bytes(group.column("text"))
-    sets, at = shingle_sets(lower_ascii(data), rows, how.words)
-    signed = signatures(sets, at, how.bands * how.band)
-    _, shingle = np.unique(sets, return_inverse=True)
-    size, block = np.diff(at), group.column("block").to_numpy()
+def _linked(ids: pa.Array, block: np.ndarray, size: np.ndarray, signed: np.ndarray, how: Similarity, confirmed: Callable) -> pa.Table:
+    """Links each document of a block pair to the smallest id that it reaches over pairs that pass all tests.
+
+    Rows are in the order of ids. ``confirmed(x, near)`` tells which rows of
+    ``near`` are linked with row ``x``. Pairs that are connected already are
+    not compared.
+    """
     across = len(np.unique(block)) > 1
     least = how.least_matches()
     component = np.arange(len(size))
-    marked = np.zeros(int(shingle.max()) + 1 if len(shingle) else 0, bool)
     for x in range(1, len(size)):
         near = (component[:x] != component[x]) & (100 * np.minimum(size[:x], size[x]) >= how.percent * np.maximum(size[:x], size[x]))
         if across:
@@ -123,19 +124,55 @@ def _links(group: pa.Table, how: Similarity) -> pa.Table:
         near = near[banded]
         if not len(near):
             continue
-        marked[shingle[at[x] : at[x + 1]]] = True
-        ends = np.cumsum(size[near])
-        both = np.add.reduceat(marked[shingle[ragged(at[near], size[near])]], ends - size[near], dtype=np.int64)
-        marked[shingle[at[x] : at[x + 1]]] = False
-        for y in near[100 * both >= how.percent * (size[near] + size[x] - both)]:
+        for y in near[confirmed(x, near)]:
             if component[y] != component[x]:
                 component[component == component[y]] = component[x]
     _, first, member = np.unique(component, return_index=True, return_inverse=True)
     linked = np.flatnonzero(first[member] != np.arange(len(size)))
-    ids = group.column("id").combine_chunks()
     return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(first[member][linked]))})
 
 
+def _plausible(group: pa.Table, how: Similarity) -> pa.Table:
+    """Links over pairs whose signatures pass the tests."""
+    group = group.take(pc.sort_indices(group.column("id"))).combine_chunks()
+    signed = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(group), -1)
+    sizes, blocks = (group.column(c).to_numpy() for c in ("n_shingles", "block"))
+    return _linked(group.column("id").combine_chunks(), blocks, sizes, signed, how, lambda x, near: np.ones(len(near), bool))
+
+
+def _links(group: pa.Table, how: Similarity) -> pa.Table:
+    """Links over pairs whose full sets are similar enough."""
+    group = group.take(pc.sort_indices(group.column("id")))
+    data, rows = text_bytes(group.column("text"))
+    sets, at = shingle_sets(lower_ascii(data), rows, how.words)
+    _, shingle = np.unique(sets, return_inverse=True)
+    size = np.diff(at)
+    marked = np.zeros(int(shingle.max()) + 1 if len(shingle) else 0, bool)
+
+    def confirmed(x: int, near: np.ndarray) -> np.ndarray:
+        marked[shingle[at[x] : at[x + 1]]] = True
+        ends = np.cumsum(size[near])
+        both = np.add.reduceat(marked[shingle[ragged(at[near], size[near])]], ends - size[near], dtype=np.int64)
+        marked[shingle[at[x] : at[x + 1]]] = False
+        return 100 * both >= how.percent * (size[near] + size[x] - both)
+
+    signed = signatures(sets, at, how.bands * how.band)
+    return _linked(group.column("id").combine_chunks(), group.column("block").to_numpy(), size, signed, how, confirmed)
+
+
+def _tasks(clusters: DataFrame) -> DataFrame:
+    """Who is compared with whom: every block of a cluster meets every other one, and itself, in one task each.
+
+    One row per document and task: (id, component, block, i, j). It is stored, so
+    that Spark knows its size when it plans the join with what is compared.
+    """
+    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    member = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "n").cast("int"))
+    meets = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    tasks = meets.select(F.col("node").alias("id"), "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return stored(tasks, "near-tasks")
+
+
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Component of each document: (doc_id, n_shingles, component_id, kept), one row per row of ``docs``.
 
@@ -149,30 +186,28 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     described = stored(
-        source.mapInArrow(lambda batches: _described(batches, how), f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>"),
+        source.mapInArrow(lambda batches: _described(batches, how), f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"),
         "near-sets",
     )
     same = ["n_shingles", "set_a", "set_b"]
-    sets = stored(described.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"), F.any_value("bands").alias("bands")), "near-distinct")
+    sets = stored(described.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")), "near-distinct")
 
     banded = sets.select("first", F.explode("bands").alias("key"))
     buckets = banded.groupBy("key").agg(F.min("first").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(banded.join(buckets, "key").select(F.col("first").alias("a"), "b"))
 
-    # Every block of a large cluster meets every other one, and itself, in one task each.
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
-    member = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "n").cast("int"))
-    meets = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    tasks = meets.select(F.col("node").alias("id"), "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    signed = sets.select(F.col("first").alias("id"), "n_shingles", "signature")
+    plausible = signed.join(_tasks(clusters), "id").groupBy("component", "i", "j").applyInArrow(lambda group: _plausible(group, how), f"a {kind}, b {kind}")
+    tasks = _tasks(connected_components(plausible))
     compared = source.join(tasks, "id").groupBy("component", "i", "j").applyInArrow(lambda group: _links(group, how), f"a {kind}, b {kind}")
     found = connected_components(compared)
 
-    named = described.drop("bands").join(sets.select(*same, "first"), same, "left").join(found.withColumnRenamed("node", "first"), "first", "left")
+    named = described.drop("bands", "signature").join(sets.select(*same, "first"), same, "left").join(found.withColumnRenamed("node", "first"), "first", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
     return named.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, how: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs``, all columns unchanged, without the near duplicates of documents with a smaller id."""
-    dropped = near_duplicates(docs, how, doc_id, text).where("not kept").select(doc_id).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs, how, doc_id, text).where("not kept").select(F.col(doc_id).alias("dropped")).distinct()
+    return docs.join(dropped, docs[doc_id] == dropped["dropped"], "left_anti")

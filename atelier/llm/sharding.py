@@ -85,14 +85,15 @@ def with_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text:
 
     Rows with equal ids and texts are interchangeable: each gets a slot of its own.
     """
-    places = assign(docs, shards, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), "shard", "slot")
-    kept = docs.drop("shard", "slot")
+    places = assign(docs, shards, doc_id, text)
     crc = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    turn = Window.partitionBy("_id", "_crc")
-    left = kept.withColumns({"_id": F.col(doc_id), "_crc": crc}).withColumn("_turn", F.row_number().over(turn.orderBy(F.lit(0))))
-    right = places.withColumn("_turn", F.row_number().over(turn.orderBy("shard", "slot")))
-    same = left["_id"].eqNullSafe(right["_id"]) & (left["_crc"] == right["_crc"]) & (left["_turn"] == right["_turn"])
-    return left.join(right, same).select(*[left[c] for c in kept.columns], right["shard"], right["slot"])
+    # The row travels as one value, so no name of its columns can clash with those beside it.
+    kept = docs.drop("shard", "slot").select(F.col(doc_id).alias("id"), crc.alias("crc"), F.struct("*").alias("row"))
+    turn = Window.partitionBy("id", "crc")
+    left = kept.withColumn("turn", F.row_number().over(turn.orderBy(F.lit(0))))
+    right = places.select(F.col("doc_id").alias("id"), F.col("text_crc32").alias("crc"), "shard", "slot").withColumn("turn", F.row_number().over(turn.orderBy("shard", "slot")))
+    same = left["id"].eqNullSafe(right["id"]) & (left["crc"] == right["crc"]) & (left["turn"] == right["turn"])
+    return left.join(right, same).select("row.*", "shard", "slot")
 
 
 def _splitters(rows: DataFrame, total: int, ranges: int, sample_keys: int) -> np.ndarray:

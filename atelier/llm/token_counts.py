@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,24 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space so long that the splitter would run out of stack on it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def n_tokens(encoding, text: str) -> int:
+    """Length of ``text`` in tokens.
+
+    Long runs of white space are cut out first, as the pattern would: the last
+    character of a run goes with what follows, the rest is a piece of its own.
+    """
+    total, start = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encoding.encode_ordinary(text[start : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Byte-pair ranks of a vocabulary file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -24,7 +43,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def length_histogram(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
     """Number of documents of each length in tokens: (n_tokens, documents).
 
-    Every row counts; a null or empty text has 0 tokens. ``vocabulary`` is a
+    Every row counts; a null or empty text has 0 tokens. An empty table gives an
+    empty result. ``vocabulary`` is a
     rank file that only the caller's machine needs to hold; by default it is
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -38,7 +58,7 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None, text: str =
         counts: dict[int, int] = {}
         for batch in batches:
             for value in batch.column(0):
-                n = len(encoding.encode_ordinary(value.as_py() or ""))
+                n = n_tokens(encoding, value.as_py() or "")
                 counts[n] = counts.get(n, 0) + 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.fromiter(counts.keys(), np.int64)), pa.array(np.fromiter(counts.values(), np.int64))], ["n_tokens", "documents"]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import zstandard
 from rows import odd_texts, prose, table
 
@@ -163,15 +166,36 @@ def test_next_over_many_ranges(spark):
     assert {r.doc_id: r.next.doc_id for r in got} == {i: (i + 1) % 90 for i in range(90)}
 
 
+def merged(piece: bytes, ranks: dict[bytes, int]) -> int:
+    """Number of tokens of a piece: the neighbours of lowest rank are merged until none is in the vocabulary."""
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        _, i = min(pairs)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return len(parts)
+
+
 def test_token_histogram(spark):
-    texts = odd_texts() * 2
+    texts = [t for t in odd_texts() if len(t or "") < 2000] * 2 + ["It's 12 o'clock, 日本 né!\n\n  ok  "]
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    lengths = [sum(merged(p.encode(), ranks) for p in regex.findall(token_counts.SPLIT_PATTERN, t or "")) for t in texts]
     got = token_counts.context_limits(token_counts.length_histogram(table(spark, texts))).collect()
-    lengths = [r.n_tokens for r in got for _ in range(r.documents)]
-    assert len(lengths) == len(texts) and lengths.count(0) == 4
+    assert {r.n_tokens: r.documents for r in got} == Counter(lengths)
     for r in got:
         assert r.truncated_tokens == sum(min(n, r.n_tokens) for n in lengths)
         assert (r.documents_reaching, r.tokens_reaching) == (sum(n >= r.n_tokens for n in lengths), sum(n for n in lengths if n >= r.n_tokens))
         assert r.quantile == pytest.approx(sum(n <= r.n_tokens for n in lengths) / len(lengths))
+    assert token_counts.length_histogram(table(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 20_000 + "b", "\n" * 15_000, "x" + "\t\n " * 5000 + "y z" + " " * 10_001])
+def test_long_white_space_counts_as_if_it_were_split_at_once(text):
+    import tiktoken
+
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding("ranks", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert token_counts.n_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_counts.n_tokens(encoding, text * 200) > 0
 
 
 def test_mix(spark):

@@ -46,6 +46,23 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pages_with_only_a_frame_in_common_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up pages that share half of their words: their bands meet, but no text is fetched for them."""
+    frame = prose(80, 60)
+    pages = [f"{frame} {prose(1000 + i, 60)}" for i in range(200)]
+    compared = spark.sparkContext.accumulator(0)
+    links = nd._links
+
+    def counted(group, how):
+        compared.add(group.num_rows)
+        return links(group, how)
+
+    monkeypatch.setattr(nd, "_links", counted)
+    rows = nd.near_duplicates(table(spark, pages + [pages[0] + " more"])).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {**{i: i for i in range(200)}, 200: 0}
+    assert compared.value <= 20
+
+
 def test_stage_keeps_one_of_each_and_all_columns(spark):
     docs = table(spark, odd_texts())
     kept = nd.keep_one_of_each(docs)
