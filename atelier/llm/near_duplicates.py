@@ -29,6 +29,8 @@ from atelier.llm.shingles import lower_ascii, mixed, shingle_sets, signatures
 
 #: Documents compared in one task; larger clusters are compared block by block.
 BLOCK = 512
+#: Size of the filter that leaves out texts before they are shuffled.
+FILTER_BITS = 1 << 26
 #: Bands compared between two tests whether a pair stays in the race.
 BATCH = 5
 
@@ -173,6 +175,21 @@ def _tasks(clusters: DataFrame) -> DataFrame:
     return stored(tasks, "near-tasks")
 
 
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``wanted``, at no shuffle of ``rows``.
+
+    Each wanted id sets one of ``FILTER_BITS`` bits, so the filter that every task
+    gets has at most that size, 8 MB, whatever the corpus holds. Ids that share a
+    bit with a wanted one stay, for the join that follows to drop.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marks = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == marks["bucket"]).where(marked).drop("bucket", "bits")
+
+
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Component of each document: (doc_id, n_shingles, component_id, kept), one row per row of ``docs``.
 
@@ -199,7 +216,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str
     signed = sets.select(F.col("first").alias("id"), "n_shingles", "signature")
     plausible = signed.join(_tasks(clusters), "id").groupBy("component", "i", "j").applyInArrow(lambda group: _plausible(group, how), f"a {kind}, b {kind}")
     tasks = _tasks(connected_components(plausible))
-    compared = source.join(tasks, "id").groupBy("component", "i", "j").applyInArrow(lambda group: _links(group, how), f"a {kind}, b {kind}")
+    compared = _among(source, tasks).join(tasks, "id").groupBy("component", "i", "j").applyInArrow(lambda group: _links(group, how), f"a {kind}, b {kind}")
     found = connected_components(compared)
 
     named = described.drop("bands", "signature").join(sets.select(*same, "first"), same, "left").join(found.withColumnRenamed("node", "first"), "first", "left")

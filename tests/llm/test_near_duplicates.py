@@ -46,6 +46,14 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_filter_keeps_all_wanted_ids_and_few_others(spark, monkeypatch):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 50)
+    kept = {r.id for r in nd._among(rows, wanted).collect()}
+    assert kept >= set(range(0, 100_000, 50)) and len(kept) < 2100
+    monkeypatch.setattr(nd, "FILTER_BITS", 8)
+    assert nd._among(rows, wanted).count() == 100_000
+
+
 def test_pages_with_only_a_frame_in_common_are_not_compared_in_full(spark, monkeypatch):
     """Made-up pages that share half of their words: their bands meet, but no text is fetched for them."""
     frame = prose(80, 60)
