@@ -26,15 +26,18 @@ from atelier.llm.shingles import lower_ascii, mixed, word_hashes, words
 
 #: Digits, letters, and all bytes of characters outside ASCII.
 _LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
-#: Places drawn from a walk's string in each repeat.
+#: Places drawn from a walk's string for one key.
 PLACES = 3
+#: Keys of each walk: drawing again costs less than walking again.
+DRAWS = 3
 #: Windows are no longer than this: walks drift apart as edits add up.
 LONGEST = 32
 #: Windows that stand for one item, at most.
 MOST_WINDOWS = 8
-#: Chance for each window length that one repeat proposes a copy with edits in one word of ten (rounded up).
-#: Measured on 1,500 random texts a length with words deleted, which is harder to find than replaced or inserted ones.
-MEET = {4: 0.32, 8: 0.4, 16: 0.31, 32: 0.28}
+#: Chance for each window length that one more walk proposes a copy with edits in one word of ten (rounded up), as an
+#: average over the walks that it takes to find 99 copies of 100. Measured on 1,500 random texts a length with words
+#: deleted, which is harder to find than replaced or inserted ones.
+MEET = {4: 0.32, 8: 0.49, 16: 0.35, 32: 0.29}
 
 
 @dataclass(frozen=True)
@@ -48,31 +51,49 @@ class Items:
     edits: float
     #: For each window length: keys sorted, the item of each, and the window's first word in it.
     keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    #: Short items, which are only looked for word for word, by their word numbers.
+    #: Items too short for an edit, which are looked for word for word, by their word numbers.
     short: dict[int, dict[bytes, list[int]]]
 
 
 def _walk(text: np.ndarray, starts: np.ndarray, length: int, repeat: int, kinds: int) -> np.ndarray:
-    """Keys of the windows of ``length`` words: a hash of the places drawn from each walk."""
+    """Keys of the windows of ``length`` words, a row for each draw: hashes of the places drawn from each walk."""
     random = np.random.default_rng([length, repeat])
     moves = random.integers(0, 2, (2 * length, 1 << 12), np.uint8)
-    drawn = np.sort(random.choice(2 * length, PLACES, replace=False))
-    folded = text & 0xFFF
-    at = starts.astype(np.int64)
+    # Places apart from each other: neighbours often hold the same word, and many windows share that.
+    gap = length // 4
+    room = 2 * length - (PLACES - 1) * (gap - 1)
+    drawn = [set((np.sort(random.choice(room, PLACES, replace=False)) + np.arange(PLACES) * (gap - 1)).tolist()) for _ in range(DRAWS)]
+    folded = (text & 0xFFF).astype(np.uint16)
+    at = starts.copy()
     end = at + length
-    key = np.full(len(starts), repeat, np.uint64)
-    for step in range(drawn[-1] + 1):
+    keys = np.empty((DRAWS, len(starts)), np.uint64)
+    keys[:] = (repeat * DRAWS + np.arange(DRAWS, dtype=np.uint64))[:, None]
+    for step in range(max(map(max, drawn)) + 1):
         # A walk can only have left its window after as many steps as the window has words.
         inside = np.minimum(at, end - 1) if step >= length else at
-        if step in drawn:
-            word = text[inside] if step < length else np.where(at < end, text[inside], kinds)
-            key = mixed(key * np.uint64(31) + word.astype(np.uint64))
-        at += moves[step][folded[inside]]
-    return key
+        readers = [draw for draw, places in enumerate(drawn) if step in places]
+        if readers:
+            word = (text.take(inside) if step < length else np.where(at < end, text.take(inside), kinds)).astype(np.uint64)
+            for draw in readers:
+                keys[draw] = mixed(keys[draw] * np.uint64(31) + word)
+        at += moves[step].take(folded.take(inside))
+    return keys
 
 
-def prepare(items: list[tuple], edits: float, recall: float, least_words: int) -> Items:
-    """Word numbers of ``items`` (id, text) that have words, with keys for those of ``least_words`` or more."""
+def _marks(found: np.ndarray) -> np.ndarray:
+    """Which of 65,536 values the low bits of ``found`` take, to pass over most other numbers without a search."""
+    marks = np.zeros(1 << 16, bool)
+    marks[found & found.dtype.type(0xFFFF)] = True
+    return marks
+
+
+def _pairs(text: np.ndarray) -> np.ndarray:
+    """A 16-bit number for each two neighbouring words."""
+    return (text[:-1] * 40503 + text[1:]) & 0xFFFF
+
+
+def prepare(items: list[tuple], edits: float, recall: float) -> Items:
+    """Word numbers of ``items`` (id, text) that have words, with keys for those long enough to be edited."""
     data, rows = text_bytes(pa.array([text for _, text in items], pa.string()))
     data = lower_ascii(data)
     start, end, at = words(data, rows, _LETTERS)
@@ -83,18 +104,18 @@ def prepare(items: list[tuple], edits: float, recall: float, least_words: int) -
     texts = [number[at[i] : at[i + 1]] for i in worded]
     short: dict[int, dict[bytes, list[int]]] = {}
     for i, t in enumerate(texts):
-        if len(t) < least_words:
+        if math.floor(len(t) * edits) == 0:
             short.setdefault(len(t), {}).setdefault(t.astype(np.int64).tobytes(), []).append(i)
-    long = [(i, t) for i, t in enumerate(texts) if len(t) >= least_words]
+    long = [(i, t) for i, t in enumerate(texts) if math.floor(len(t) * edits) > 0]
     keys = {}
     for length in sorted({_window(len(t)) for _, t in long}):
         windows = [(i, first) for i, t in long if _window(len(t)) == length for first in _spread(len(t), length)]
         members, firsts = np.array(windows).T
         joined = np.concatenate([texts[i][first : first + length] for i, first in windows])
         repeats = _repeats(length, recall)
-        found = np.concatenate([_walk(joined, np.arange(len(windows)) * length, length, r, len(vocabulary)) for r in range(repeats)])
+        found = np.concatenate([_walk(joined, np.arange(len(windows)) * length, length, r, len(vocabulary)).ravel() for r in range(repeats)])
         order = np.argsort(found, kind="stable")
-        keys[length] = found[order], np.tile(members, repeats)[order], np.tile(firsts, repeats)[order]
+        keys[length] = found[order], np.tile(members, repeats * DRAWS)[order], np.tile(firsts, repeats * DRAWS)[order]
     return Items([items[i][0] for i in worded], vocabulary, texts, recall, edits, keys, short)
 
 
@@ -109,7 +130,7 @@ def _spread(n: int, length: int) -> list[int]:
 
 
 def _repeats(length: int, recall: float) -> int:
-    """Repeats after which one window of ``length`` words has proposed an edited copy with chance ``recall``."""
+    """Walks after which one window of ``length`` words has proposed an edited copy with chance ``recall``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - MEET[max(length, min(MEET))]))
 
 
@@ -163,27 +184,28 @@ def _leaks(items: Items, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[i
         # A copy with few enough edits has few words that no item has, and stays in its document.
         enough = known[starts + length] - known[starts] >= length - math.floor(2 * length * items.edits)
         starts = starts[enough & (row[starts] == row[starts + length - 1])] if len(starts) else starts
+        marks = _marks(keys)
         for repeat in range(_repeats(length, items.recall) if len(starts) else 0):
-            found = _walk(text, starts, length, repeat, kinds)
-            low = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-            hits = np.flatnonzero(keys[low] == found)
-            for i, high in zip(hits, np.searchsorted(keys, found[hits], "right")):
-                at_word = int(starts[i])
-                for m, first in zip(members[low[i] : high].tolist(), firsts[low[i] : high].tolist()):
-                    place = m, int(row[at_word]), at_word - first
-                    candidates[place] = max(at_word, candidates.get(place, 0))
-    covered, marked, own = (-1, 0), np.zeros(kinds + 1, bool), -1
+            for found in _walk(text, starts, length, repeat, kinds):
+                likely = np.flatnonzero(marks[found & np.uint64(0xFFFF)])
+                lows, highs = (np.searchsorted(keys, found[likely], side) for side in ("left", "right"))
+                for i in np.flatnonzero(lows < highs):
+                    at_word = int(starts[likely[i]])
+                    for m, first in zip(members[lows[i] : highs[i]].tolist(), firsts[lows[i] : highs[i]].tolist()):
+                        place = m, int(row[at_word]), at_word - first
+                        candidates[place] = max(at_word, candidates.get(place, 0))
+    covered, own, pairs = (-1, 0), -1, _pairs(text)
     for (item, doc, first), last in sorted(candidates.items()):
         free = covered[1] if covered[0] == item else 0
         if last < free:
             continue
         wanted = items.texts[item]
         if item != own:
-            marked[items.texts[own]] = False
-            marked[wanted], own = True, item
+            marked, own = _marks(_pairs(wanted)), item
         most = math.floor(len(wanted) * items.edits)
         low, high = max(int(at[doc]), free, first - 2 * most), min(int(at[doc + 1]), first + len(wanted) + 2 * most)
-        if marked[text[low:high]].sum() < len(wanted) - most:
+        # An edit breaks two pairs of neighbouring words at most; all others must be there.
+        if np.count_nonzero(marked[pairs[low : high - 1]]) < len(wanted) - 1 - 2 * most:
             continue
         edits, begin, stop = nearest(wanted, text[low:high], most)
         if 0 < edits <= most:
@@ -204,7 +226,6 @@ def find_leaks(
     item_text: str = "text",
     edits: float = 0.15,
     recall: float = 0.99,
-    least_words: int = 8,
     block: int = 20_000,
 ) -> DataFrame:
     """Benchmark items in documents: (doc_id, item_id, first_byte, end_byte, edits, item_words), one row per place.
@@ -213,8 +234,7 @@ def find_leaks(
     if ``edits`` times the item's words, rounded down, or fewer insertions,
     deletions and replacements of words turn the item into it. ``recall`` is the
     chance to propose a copy with an edit in every tenth word; exact copies are
-    always found. Items of fewer than ``least_words`` words are looked for word
-    for word only. Null texts and items without a word hold nothing. Every text is
+    always found. Null texts and items without a word hold nothing. Every text is
     searched whole, once for each ``block`` of items; only a block is sent to
     the executors at a time.
     """
@@ -227,7 +247,7 @@ def find_leaks(
 
     def search(number: int) -> DataFrame:
         rows = wanted.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == number).orderBy("id", "text").collect()
-        items = docs.sparkSession.sparkContext.broadcast(prepare([tuple(r) for r in rows], edits, recall, least_words))
+        items = docs.sparkSession.sparkContext.broadcast(prepare([tuple(r) for r in rows], edits, recall))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = items.value
@@ -254,6 +274,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     Shorter phrases occur by themselves, so they don't tell that a document holds the benchmark.
     """
-    leaks = find_leaks(docs, benchmark, doc_id, least_words=least_words, **options).where(F.col("item_words") >= least_words)
+    leaks = find_leaks(docs, benchmark, doc_id, **options).where(F.col("item_words") >= least_words)
     leaking = leaks.select(F.col("doc_id").alias("leaking")).distinct()
     return docs.join(leaking, docs[doc_id] == leaking["leaking"], "left_anti")

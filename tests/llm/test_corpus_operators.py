@@ -124,6 +124,16 @@ def test_leaks_of_long_items_under_insertions_and_deletions(spark):
     assert [(r.item_id, r.edits) for r in found if r.doc_id == 80] == [(0, 0), (0, 0)]
 
 
+def test_items_of_seven_words_are_found_with_a_word_changed(spark):
+    items = [prose(4000 + i, 7).split() for i in range(40)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    edited = [t[: i % 7] + ["other"] * (i % 2) + t[i % 7 + 1 :] for i, t in enumerate(items)]
+    docs = table(spark, [f"{prose(i, 30)} {' '.join(t)} {prose(900 + i, 30)}" for i, t in enumerate(edited)])
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert len({r.doc_id for r in found if r.doc_id == r.item_id}) >= 38
+    assert all(r.edits == 1 for r in found if r.doc_id == r.item_id)
+
+
 def test_short_items_are_found_word_for_word(spark):
     benchmark = spark.createDataFrame([(1, "Who are you?"), (2, "yes"), (3, "?!")], "item_id long, text string")
     docs = table(spark, ["Well, who ARE you then? Yes.", "who is you", "who are", "you", None])
