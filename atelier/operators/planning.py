@@ -7,6 +7,9 @@ All functions take current states: one row per code, as
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from itertools import combinations as combinations_of
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from atelier import config
 from atelier.functions import pct
 from atelier.operators.enrich import work_order_columns
 from atelier.operators.ranking import running_totals_by_key
+from atelier.session import materialize
 
 
 def is_open() -> Column:
@@ -187,3 +191,80 @@ def parts_cost_by_manufacturer(interventions: DataFrame, orders: DataFrame, equi
     )
     each = [(F.col(f"{kind}_cost") / F.col(count)).alias(f"{kind}_per_{name}") for name, count in (("intervention", "interventions"), ("equipment", "equipment_count")) for kind in ("parts", "labor")]
     return costs.select("level", "manufacturer", "model", "interventions", "equipment_count", "parts_cost", "labor_cost", *each)
+
+
+def technician_double_bookings(interventions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Hours booked, hours busy and hours booked more than once, per technician and calendar day.
+
+    An intervention occupies the technician of its order from its start for its
+    duration, also past midnight. Starts and ends are counted per instant first,
+    so a day costs as many rows as it has different instants, however many
+    interventions share them. Times are exact to the microsecond.
+    """
+    day_length = 24 * 3600 * 10**6
+    seconds = (F.hour("started_at") * 60 + F.minute("started_at")) * 60 + F.expr("extract(SECOND FROM started_at)")
+    begin, length = (seconds * 10**6).cast("long"), F.greatest(F.round(F.col("duration_hours") * 3.6e9).cast("long"), F.lit(1))
+    timed = interventions.where(F.col("started_at").isNotNull() & (F.col("duration_hours") > 0) & (F.col("duration_hours") < float("inf")))
+    spans = (
+        timed.select("work_order_id", F.to_date("started_at").alias("first_day"), begin.alias("begin"), (begin + length).alias("end"))
+        .join(orders.where("assigned_technician is not null").select("work_order_id", "assigned_technician"), "work_order_id")
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.floor((F.col("end") - 1) / day_length).cast("int"))))
+    )
+    midnight = F.col("later").cast("long") * day_length
+    start, stop = F.greatest(F.col("begin") - midnight, F.lit(0)), F.least(F.col("end") - midnight, F.lit(day_length))
+    changes = (
+        spans.select(
+            "assigned_technician",
+            F.date_add("first_day", F.col("later")).alias("day"),
+            F.inline(F.array(F.struct(start.alias("at"), F.lit(1).alias("step")), F.struct(stop.alias("at"), F.lit(-1).alias("step")))),
+        )
+        .groupBy("assigned_technician", "day", "at")
+        .agg(F.sum("step").alias("step"))
+    )
+    in_order = Window.partitionBy("assigned_technician", "day").orderBy("at")
+    stretches = changes.select("assigned_technician", "day", F.sum("step").over(in_order).alias("running"), (F.lead("at").over(in_order) - F.col("at")).alias("length"))
+
+    def hours(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)) / 3.6e9
+
+    return stretches.groupBy("assigned_technician", "day").agg(
+        hours(F.col("running") * F.col("length")).alias("booked_hours"),
+        hours(F.when(F.col("running") >= 1, F.col("length"))).alias("busy_hours"),
+        hours(F.when(F.col("running") >= 2, F.col("length"))).alias("double_booked_hours"),
+    )
+
+
+#: What is known of an order before it is done: three attributes of its own, three of its equipment.
+DRIVERS = ["priority", "work_order_type", "assigned_technician", "equipment_type", "location", "criticality"]
+
+
+def late_order_drivers(orders: DataFrame, equipment: DataFrame, least_pct: int = 1, most_set: int = 3) -> DataFrame:
+    """Combinations of up to ``most_set`` attributes and how often completed orders that fit them were late.
+
+    Combinations that fit fewer than ``least_pct`` percent of the orders are left
+    out. A value that is rarer by itself can't be part of any other, so such values are
+    blanked before orders are counted per combination; at most
+    ``100 / least_pct`` values an attribute remain, which the plan holds.
+    """
+    late = F.count_if(work_order_columns()["is_delayed"])
+    known = orders.where(_completed()).join(equipment.select("equipment_id", *DRIVERS[3:]), "equipment_id")
+    counts = materialize(known.groupBy(*DRIVERS).agg(F.count("*").alias("orders"), late.alias("late_orders")), "late-orders")
+    total = counts.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.coalesce(F.sum("late_orders"), F.lit(0)).alias("late")).first()
+    enough = F.col("orders") * 100 >= total["orders"] * least_pct
+    values = counts.select("orders", F.inline(F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in DRIVERS])))
+    common = values.where("value is not null").groupBy("name", "value").agg(F.sum("orders").alias("orders")).where(enough).collect()
+    kept = {name: F.when(F.col(name).isin([r["value"] for r in common if r["name"] == name]), F.col(name)).alias(name) for name in DRIVERS}
+    sums = F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders")
+    blanked = counts.select(*kept.values(), "orders", "late_orders").groupBy(*DRIVERS).agg(*sums)
+    combinations = [
+        F.when(
+            reduce(and_, [F.col(name).isNotNull() for name in chosen]),
+            F.struct(*[(F.col(name) if name in chosen else F.lit(None).cast("string")).alias(name) for name in DRIVERS]),
+        )
+        for size in range(1, most_set + 1)
+        for chosen in combinations_of(DRIVERS, size)
+    ]
+    found = blanked.select("orders", "late_orders", F.explode(F.array_compact(F.array(*combinations))).alias("fits")).groupBy("fits").agg(*sums).where(enough)
+    late_pct = 100 * F.col("late_orders") / F.col("orders")
+    overall = F.lit(100 * total["late"] / total["orders"] if total["late"] else None).cast("double")
+    return found.select("fits.*", "orders", "late_orders", late_pct.alias("late_pct"), (late_pct / overall).alias("lift"))

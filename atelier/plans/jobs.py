@@ -538,6 +538,18 @@ def parts_cost_by_manufacturer(spark: SparkSession, store: str) -> DataFrame:
     return planning.parts_cost_by_manufacturer(_deduped_interventions(spark, store), _order_state(spark, store), _equipment_state(spark, store))
 
 
+def technician_double_bookings(spark: SparkSession, store: str) -> DataFrame:
+    return planning.technician_double_bookings(_deduped_interventions(spark, store), _order_state(spark, store))
+
+
+def late_order_drivers(spark: SparkSession, store: str) -> DataFrame:
+    return planning.late_order_drivers(_order_state(spark, store), _equipment_state(spark, store))
+
+
+def failure_free_survival(spark: SparkSession, store: str) -> DataFrame:
+    return reliability.failure_free_survival(_order_state(spark, store), _equipment_state(spark, store), AS_OF)
+
+
 def maintenance_cost_forecast(spark: SparkSession, store: str) -> DataFrame:
     """The second quarter of 2025, from what is known before it."""
     first = dt.date(2025, 4, 1)
