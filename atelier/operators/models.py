@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from atelier import config
 from atelier.functions import score
 from atelier.operators.distribution import exact_percentiles
+from atelier.session import materialize
 
 
 def _day(value) -> Column:
@@ -195,23 +197,45 @@ def _medians(rows: DataFrame, keys: list[str]) -> DataFrame:
     return med.select(*[F.col(f"_seg.{k}").alias(k) for k in keys], F.col("p50").alias("_median"), F.col("n").alias("_support"))
 
 
-def _median_predict(train: DataFrame, rows: DataFrame, levels: list[list[str]], min_support: int) -> DataFrame:
-    """Predict the training median of the finest key level with enough support, backing off to coarser ones.
+def median_table(train: DataFrame, levels: list[list[str]], min_support: int) -> DataFrame:
+    """Median durations per combination of each level's keys with enough rows, and over all rows (no keys).
 
-    Rows matching no level get the overall training median.
+    One row per combination: level, keys (names joined by commas), the keys'
+    values, median. The table is all that :func:`predict_medians` needs.
     """
-    whole = train.select(F.lit(1).alias("_all"), "duration_hours")
-    overall = exact_percentiles(whole, "_all", "duration_hours", levels=(0.5,)).first().p50
-    out = rows
-    for i, keys in enumerate(levels):
-        med = _medians(train, keys).where(F.col("_support") >= min_support)
-        renamed = med.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys], F.col("_median").alias(f"_m{i}"))
-        cond = [out[k].eqNullSafe(renamed[f"_k{i}_{k}"]) for k in keys]
-        out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-    preds = [F.col(f"_m{i}") for i in range(len(levels))]
-    return out.withColumn("prediction", F.coalesce(*preds, F.lit(overall))).drop(
-        *[f"_m{i}" for i in range(len(levels))]
-    )
+    names = sorted({key for keys in levels for key in keys})
+    whole = exact_percentiles(train.select(F.lit(1).alias("_all"), "duration_hours"), "_all", "duration_hours", levels=(0.5,))
+    tables = [(_medians(train, keys).where(F.col("_support") >= min_support), keys, "_median") for keys in levels] + [(whole, [], "p50")]
+    parts = [
+        table.select(
+            F.lit(level).alias("level"),
+            F.lit(",".join(keys)).alias("keys"),
+            *[(F.col(name) if name in keys else F.lit(None).cast("string")).alias(name) for name in names],
+            F.col(median).alias("median"),
+        )
+        for level, (table, keys, median) in enumerate(tables)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def predict_medians(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the median of the finest level of a :func:`median_table` that has their keys as ``prediction``."""
+    levels = table.select("level", "keys").distinct().orderBy("level").collect()
+    out, found = rows, []
+    for level, names in levels:
+        of_level = table.where(F.col("level") == level)
+        if not names:
+            found.append(F.lit(of_level.first()["median"]))
+            continue
+        keys = names.split(",")
+        renamed = of_level.select(*[F.col(k).alias(f"_k{level}_{k}") for k in keys], F.col("median").alias(f"_m{level}"))
+        out = out.join(renamed, [out[k].eqNullSafe(renamed[f"_k{level}_{k}"]) for k in keys], "left").drop(*[f"_k{level}_{k}" for k in keys])
+        found.append(F.col(f"_m{level}"))
+    return out.withColumn("prediction", F.coalesce(*found, F.lit(None).cast("double"))).drop(*[f"_m{level}" for level, _ in levels])
+
+
+def _median_predict(train: DataFrame, rows: DataFrame, levels: list[list[str]], min_support: int) -> DataFrame:
+    return predict_medians(materialize(median_table(train, levels, min_support), "duration-medians"), rows)
 
 
 def _mae(pred: DataFrame) -> float:
@@ -266,8 +290,8 @@ def repair_duration(rows: DataFrame, test_from, validate_from) -> DurationModel:
         model = _gbt_pipeline(history).fit(history)
         pred = model.transform(test)
     else:
-        model = median_levels[best]
-        pred = _median_predict(history, test, model, 30)
+        model = materialize(median_table(history, median_levels[best], 30), "duration-medians")
+        pred = predict_medians(model, test)
     out = pred.select("intervention_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_hours"))
     return DurationModel(best, model, out, scores)
 

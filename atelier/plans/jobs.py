@@ -468,13 +468,11 @@ def repair_duration_model(spark: SparkSession, store: str) -> DataFrame:
     rows = models.duration_rows(
         _deduped_interventions(spark, store), _order_state(spark, store), _equipment_state(spark, store)
     )
-    result = models.repair_duration(rows, windows.score_until, windows.train_until)
-    if hasattr(result.model, "write"):
-        result.model.write().overwrite().save(f"{out}/model")
+    result = models.repair_duration(materialize(rows, "duration-rows"), windows.score_until, windows.train_until)
+    if isinstance(result.model, DataFrame):
+        result.model.write.parquet(f"{out}/model")
     else:
-        spark.createDataFrame(
-            [(result.name, "|".join(",".join(level) for level in result.model))], "model string, levels string"
-        ).write.mode("overwrite").parquet(f"{out}/model")
+        result.model.write().overwrite().save(f"{out}/model")
     path = overwrite_table(result.predictions, out, "duration_predictions")
     return spark.read.parquet(path)
 

@@ -35,3 +35,14 @@ def test_repair_duration_beats_type_median(spark, data_dir):
     assert got.count() == test.count()
     assert got.agg(F.min("prediction")).first()[0] >= 0
     assert models._mae(got) <= 1.02 * baseline
+
+
+def test_stored_medians_predict_alone(spark, scratch):
+    rows = [("repair", "urgent", 2.0), ("repair", "urgent", 4.0), ("repair", "urgent", 9.0), ("repair", None, 5.0), ("check", "urgent", 1.0)]
+    history = spark.createDataFrame(rows, "intervention_type string, priority string, duration_hours double")
+    models.median_table(history, [["intervention_type", "priority"], ["intervention_type"]], 3).write.parquet(f"{scratch}/model")
+    asked = spark.createDataFrame([("repair", "urgent"), ("repair", None), ("check", "urgent"), (None, None)], "intervention_type string, priority string")
+    got = models.predict_medians(spark.read.parquet(f"{scratch}/model"), asked)
+    assert {(r.intervention_type, r.priority): r.prediction for r in got.collect()} == {
+        ("repair", "urgent"): 4.0, ("repair", None): 4.5, ("check", "urgent"): 4.0, (None, None): 4.0,
+    }
