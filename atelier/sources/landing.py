@@ -132,13 +132,13 @@ def _strip_cr(piece: Column, had_lf: Column) -> Column:
 def route_landing_files(files: DataFrame) -> DataFrame:
     """One row per data line of each routed file: entity, file_name, line_number (from 1), line."""
     lines, ends_lf = _pieces(F.col("body"))
-    exploded = routed(files).select(
-        "entity",
-        "file_name",
-        ends_lf.alias("_ends_lf"),
-        F.size(lines).alias("_n"),
-        F.posexplode(lines).alias("_pos", "_piece"),
+    # What is selected beside an explode is worked out for every line, so all that needs the body comes before it.
+    split = (
+        routed(files)
+        .repartition("file_name")
+        .select("entity", "file_name", ends_lf.alias("_ends_lf"), F.size(lines).alias("_n"), lines.alias("_lines"))
     )
+    exploded = split.select("entity", "file_name", "_ends_lf", "_n", F.posexplode("_lines").alias("_pos", "_piece"))
     had_lf = (F.col("_pos") < F.col("_n") - 1) | F.col("_ends_lf")
     return exploded.where(F.col("_pos") >= 1).select(
         "entity",

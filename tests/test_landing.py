@@ -142,3 +142,9 @@ def test_one_large_file_loads_in_parts_with_its_line_numbers(spark, scratch):
     assert [n for (_, n), r in got.items() if r._rescued_data] == [3000]
     assert {f for f, _ in got} == {"interventions a+b é.csv", "interventions_b.csv"}
     assert [r.line_number for r in spark.read.parquet(layout.quarantine("interventions")).collect()] == [901]
+
+
+def test_lines_are_routed_without_splitting_the_body_for_each_line(files):
+    plan = landing.route_landing_files(files)._jdf.queryExecution().optimizedPlan().toString()
+    after_explode = plan.split("Generate")[0]
+    assert "posexplode" in plan and "split(" not in after_explode
