@@ -333,7 +333,11 @@ def maintenance_profile(equipment_state: DataFrame, order_state: DataFrame, inte
 
 
 def maintenance_clusters(profile: DataFrame, k: int = 4) -> tuple[PipelineModel, DataFrame]:
-    """K-means on standardised profiles; returns the model and equipment_id, profile_id and features."""
+    """K-means on standardised profiles; returns the model and equipment_id, profile_id and features.
+
+    Fitting reads the profiles several times, so they are stored first.
+    """
+    profile = materialize(profile, "maintenance-profiles")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_raw"),

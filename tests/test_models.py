@@ -46,3 +46,18 @@ def test_stored_medians_predict_alone(spark, scratch):
     assert {(r.intervention_type, r.priority): r.prediction for r in got.collect()} == {
         ("repair", "urgent"): 4.0, ("repair", None): 4.5, ("check", "urgent"): 4.0, (None, None): 4.0,
     }
+
+
+def test_clusters_compute_the_profiles_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return float(value)
+
+    ids = spark.range(40).select(F.col("id").cast("string").alias("equipment_id"), (F.col("id") % 7).cast("double").alias("x"))
+    profile = ids.select("equipment_id", counted("x").alias(models.CLUSTER_FEATURES[0]), *[(F.col("x") * i).alias(c) for i, c in enumerate(models.CLUSTER_FEATURES[1:], 2)])
+    _, assigned = models.maintenance_clusters(profile)
+    assert len(assigned.collect()) == 40
+    assert computed.value == 40
