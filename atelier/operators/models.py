@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -171,6 +171,9 @@ def failure_risk(
 
 DURATION_CATEGORIES = ["intervention_type", "work_order_type", "priority", "equipment_type", "criticality"]
 
+#: Bands of equal size into which the trees put the age of equipment.
+AGE_BANDS = 64
+
 
 def duration_rows(interventions: DataFrame, order_state: DataFrame, equipment_state: DataFrame) -> DataFrame:
     """Interventions with a positive duration and a start, with order and equipment attributes (NULL if unknown)."""
@@ -242,18 +245,31 @@ def _mae(pred: DataFrame) -> float:
     return pred.agg(F.avg(F.abs(F.col("prediction") - F.col("duration_hours")))).first()[0] or 0.0
 
 
-def _gbt_pipeline(rows: DataFrame) -> Pipeline:
-    """Boosted trees whose bins hold every label in ``rows``, and one more for labels not seen there."""
-    labels = rows.agg(*[F.count_distinct(c) for c in DURATION_CATEGORIES]).first()
+def equal_rows(rows: DataFrame) -> DataFrame:
+    """Training rows that don't differ in attributes, age band and duration as one row, with their number as ``weight``."""
+    return rows.groupBy(*DURATION_CATEGORIES, "age_band", "duration_hours").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def fit_duration_trees(rows: DataFrame) -> PipelineModel:
+    """Boosted trees whose bins hold every label in ``rows``, and one more for labels not seen there.
+
+    Trees tell numbers apart only by bins, so ages are put into as many bands first.
+    Equal rows then become one weighted row, which gives the same trees. What each
+    of the many passes reads is thus bounded by the combinations of attributes,
+    not by the number of interventions.
+    """
+    bands = QuantileDiscretizer(numBuckets=AGE_BANDS, inputCol="age_years", outputCol="age_band", relativeError=0.001).fit(rows)
+    train = materialize(equal_rows(bands.transform(rows)), "duration-training")
+    labels = train.agg(*[F.count_distinct(c) for c in DURATION_CATEGORIES]).first()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in DURATION_CATEGORIES
     ]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in DURATION_CATEGORIES] + ["age_years"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in DURATION_CATEGORIES] + ["age_band"], outputCol="features")
     gbt = GBTRegressor(
-        labelCol="duration_hours", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=4, maxBins=max(64, *(n + 2 for n in labels)), seed=7
+        labelCol="duration_hours", featuresCol="features", weightCol="weight", lossType="absolute", maxIter=40, maxDepth=4, maxBins=max(AGE_BANDS, *(n + 2 for n in labels)), seed=7
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return PipelineModel([bands, *Pipeline(stages=[*indexers, assembler, gbt]).fit(train).stages])
 
 
 @dataclass
@@ -283,11 +299,11 @@ def repair_duration(rows: DataFrame, test_from, validate_from) -> DurationModel:
     scores = {}
     for name, levels in median_levels.items():
         scores[name] = _mae(_median_predict(fit_part, val_part, levels, 30))
-    gbt_val = _gbt_pipeline(fit_part).fit(fit_part).transform(val_part)
+    gbt_val = fit_duration_trees(fit_part).transform(val_part)
     scores["gbt_absolute"] = _mae(gbt_val)
     best = min(scores, key=scores.get)
     if best == "gbt_absolute":
-        model = _gbt_pipeline(history).fit(history)
+        model = fit_duration_trees(history)
         pred = model.transform(test)
     else:
         model = materialize(median_table(history, median_levels[best], 30), "duration-medians")

@@ -61,3 +61,9 @@ def test_clusters_compute_the_profiles_once(spark):
     _, assigned = models.maintenance_clusters(profile)
     assert len(assigned.collect()) == 40
     assert computed.value == 40
+
+
+def test_equal_interventions_train_the_trees_as_one_weighted_row(spark):
+    columns = [f"'{c}' as {c}" for c in models.DURATION_CATEGORIES]
+    rows = spark.range(1000).selectExpr(*columns, "0.0 as age_band", "cast(if(id < 900, 2, 5) as double) as duration_hours")
+    assert {(r.duration_hours, r.weight) for r in models.equal_rows(rows).collect()} == {(2.0, 900.0), (5.0, 100.0)}
