@@ -180,24 +180,39 @@ def dedup_result(spark: SparkSession, out_path: str) -> DataFrame:
 # ------------------------------------------------------------ running MTTR
 
 
+RUNNING_SCHEMA = "intervention_type string, intervention_count long, total_hours double"
+
+
 def start_mttr_by_type(stream: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep a running count and mean duration per intervention type, rewritten after each batch."""
-    running = stream.groupBy("intervention_type").agg(
-        F.count("duration_hours").alias("intervention_count"),
-        F.avg("duration_hours").alias("_mean"),
-    )
+    """Keep a running count and mean duration per intervention type, rewritten after each batch.
+
+    The running totals have one row per type. Each micro-batch adds its own to
+    those of the batch before it and stores them as a new version, so a repeated
+    batch rewrites the same version.
+    """
+    totals_path = f"{checkpoint}/running-totals"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "intervention_type", "intervention_count", round2("_mean").alias("mean_duration_hours")
+        spark = batch.sparkSession
+        totals = batch.groupBy("intervention_type").agg(
+            F.count("duration_hours").alias("intervention_count"), F.sum("duration_hours").alias("total_hours")
+        )
+        previous = _previous_version(spark, totals_path, batch_id)
+        if previous is not None:
+            totals = (
+                totals.unionByName(spark.read.schema(RUNNING_SCHEMA).parquet(previous))
+                .groupBy("intervention_type")
+                .agg(F.sum("intervention_count").alias("intervention_count"), F.sum("total_hours").alias("total_hours"))
+            )
+        target = f"{totals_path}/v{batch_id:012d}"
+        totals.write.mode("overwrite").parquet(target)
+        spark.read.schema(RUNNING_SCHEMA).parquet(target).select(
+            "intervention_type",
+            "intervention_count",
+            round2(F.try_divide("total_hours", "intervention_count")).alias("mean_duration_hours"),
         ).write.mode("overwrite").parquet(out_path)
 
-    return (
-        _start(running, checkpoint, "mttr_by_type", once)
-        .outputMode("complete")
-        .foreachBatch(publish)
-        .start()
-    )
+    return _start(stream, checkpoint, "mttr_by_type", once).foreachBatch(publish).start()
 
 
 # -------------------------------------------------------------- enrichment

@@ -43,6 +43,21 @@ def test_running_mttr(spark, small, scratch):
     assert _rows(got.fillna("~", ["intervention_type"]), cols) == _rows(want.fillna("~", ["intervention_type"]), cols)
 
 
+def test_running_mttr_keeps_only_totals(spark, scratch):
+    """After a restart the mean covers all rows, and what is kept between batches has one row per type."""
+    columns = "intervention_type string, duration_hours double"
+    os.makedirs(f"{scratch}/feed")
+    stream = spark.readStream.schema(columns).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
+    for rows in ([("a", 1.0), ("a", 2.0), ("b", None)], [("a", 4.0), (None, 3.0)]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        streams.start_mttr_by_type(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = {tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {("a", 3, 2.33), ("b", 0, None), (None, 1, 3.0)}
+    assert not os.path.exists(f"{scratch}/ck/state")
+    newest = sorted(os.listdir(f"{scratch}/ck/running-totals"))[-1]
+    assert spark.read.parquet(f"{scratch}/ck/running-totals/{newest}").count() == 3
+
+
 def test_daily_counts_with_lateness(spark, small, scratch):
     stream, table = replay(spark, small, schemas.INTERVENTIONS, f"{scratch}/feed", flush=True)
     counts, late = streams.start_daily_counts(stream, f"{scratch}/daily", f"{scratch}/late", f"{scratch}/ck")
