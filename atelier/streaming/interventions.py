@@ -9,6 +9,8 @@ its own checkpoint, so a restart neither loses nor double counts rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from atelier import config, schemas
 from atelier.functions import round2
 from atelier.operators.enrich import intervention_columns
+from atelier.session import path_exists
 
 # Days after the end of its start day within which an intervention still counts.
 LATENESS_DAYS = 7
@@ -139,12 +142,39 @@ DEDUP_SCHEMA = schemas.struct_type(
 )
 
 
-def _earlier_batches(spark: SparkSession, path: str, schema: str | T.StructType, batch_id: int) -> DataFrame:
-    """What the batches before ``batch_id`` stored under ``path``; no rows if there are none."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id).drop("batch")
+#: Cached parts of stored rows after which they are read again as one.
+MAX_PARTS = 16
+
+
+class _StoredRows:
+    """The rows that earlier micro-batches of a query stored, dealt by their key and cached.
+
+    Each micro-batch looks up its keys among all stored ones. These are shuffled
+    once, when the next batch first needs them, and stay cached in memory or on
+    local disk, so a batch only shuffles its own rows. After a restart they are
+    read from ``path`` again.
+    """
+
+    def __init__(self, path: str, schema: str | T.StructType, columns: list[str]):
+        self.path, self.schema, self.columns = path, schema, columns
+        self.parts: list[DataFrame] = []
+        self.next_batch = 0
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """``columns`` of what the batches before ``batch_id`` stored, dealt by the first of them."""
+        if self.next_batch < batch_id and path_exists(spark, self.path):
+            if len(self.parts) >= MAX_PARTS:
+                for part in self.parts:
+                    part.unpersist()
+                self.parts, self.next_batch = [], 0
+            stored = spark.read.schema(self.schema).parquet(self.path)
+            new = stored.where((F.col("batch") >= self.next_batch) & (F.col("batch") < batch_id)).select(*self.columns)
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.parts.append(new.repartition(partitions, self.columns[0]).persist())
+            self.next_batch = batch_id
+        if not self.parts:
+            return spark.createDataFrame([], self.schema).select(*self.columns)
+        return reduce(DataFrame.unionByName, self.parts)
 
 
 def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -156,14 +186,18 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, once: bool =
     with :func:`dedup_result`.
     """
     order = [schemas.INGESTED_AT, schemas.SOURCE_FILE, *_IV_COLS]
+    stored = _StoredRows(out_path, DEDUP_SCHEMA, ["intervention_id"])
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        known = _earlier_batches(batch.sparkSession, out_path, DEDUP_SCHEMA, batch_id).select("intervention_id")
+        known = stored.before(batch.sparkSession, batch_id).withColumn("_known", F.lit(True))
+        # The hash table is made of the batch, one row per code, and the stored codes pass by it unsorted.
         first = (
             batch.where(F.col("intervention_id").isNotNull())
             .groupBy("intervention_id")
             .agg(F.min(F.struct(*order)).alias("first"))
-            .join(known, "intervention_id", "left_anti")
+            .hint("shuffle_hash")
+            .join(known, "intervention_id", "left")
+            .where(F.col("_known").isNull())
         )
         first.select(
             *[F.col(f"first.{c}") for c in _IV_COLS], F.col(f"first.{schemas.INGESTED_AT}").alias("first_ingested_at")
@@ -267,6 +301,14 @@ VERSION_SCHEMA = (
 )
 
 
+def _earlier_batches(spark: SparkSession, path: str, schema: str | T.StructType, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` stored under ``path``; no rows if there are none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id).drop("batch")
+
+
 def _is_open():
     return F.col("completion_date").isNull() & ~F.coalesce(
         F.col("status") == F.lit(config.STATUS_CANCELLED), F.lit(False)

@@ -141,3 +141,15 @@ def test_restart_from_checkpoint_counts_once(spark, small, scratch):
     dedup = streams.dedup_result(spark, f"{scratch}/dedup")
     assert dedup.count() == dedup.select("intervention_id").distinct().count()
     assert dedup.count() == table.where(F.col("intervention_id").isNotNull()).select("intervention_id").distinct().count()
+
+
+def test_stored_codes_are_read_once(spark, scratch, monkeypatch):
+    """Each batch sees the codes of all batches before it, also after the cached parts were read again as one."""
+    monkeypatch.setattr(streams, "MAX_PARTS", 2)
+    stored = streams._StoredRows(f"{scratch}/codes", "code string, n int, batch long", ["code"])
+    assert stored.before(spark, 0).count() == 0
+    for batch in range(4):
+        spark.createDataFrame([(f"c{batch}", batch)], "code string, n int").write.parquet(f"{scratch}/codes/batch={batch}")
+        known = stored.before(spark, batch + 1)
+        assert sorted(r.code for r in known.collect()) == [f"c{i}" for i in range(batch + 1)]
+        assert len(stored.parts) == (1, 2, 1, 2)[batch]
