@@ -51,7 +51,8 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
     is line 0. A CR right before an LF is removed, as is a byte-order mark. The
     lines are stored first with their order inside each part; the parts of a file
     are then counted, and each continues where the one before it ends. So numbers
-    don't depend on how a later read would split the files.
+    don't depend on how a later read would split the files. The counts, one short
+    row per part, are broadcast, so the lines stay where they are read.
     """
     split = ["file_name", "file_block_start"]
     stored = materialize(raw.withColumn("_at", F.monotonically_increasing_id()), "lines")
@@ -72,7 +73,7 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
     )
     number = F.col("_at") + F.col("_shift")
     had_lf = ~number.eqNullSafe(F.col("_open_line"))
-    return stored.join(parts, split).select(
+    return stored.join(F.broadcast(parts), split).select(
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         number.cast("int").alias("line_number"),
         _strip_cr(F.col("value"), had_lf).alias("line"),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 
 from atelier.plans import ingest
+from atelier.plans.ingest import batch_files
 from atelier.sources import landing
 
 EQ_HEADER = landing.expected_header("equipments")
@@ -148,3 +150,17 @@ def test_lines_are_routed_without_splitting_the_body_for_each_line(files):
     plan = landing.route_landing_files(files)._jdf.queryExecution().optimizedPlan().toString()
     after_explode = plan.split("Generate")[0]
     assert "posexplode" in plan and "split(" not in after_explode
+
+
+def test_lines_are_numbered_where_they_are_read(spark, scratch):
+    Path(scratch, "equipments_1.csv").write_text("a,b\n1,2\n")
+    raw = spark.read.option("lineSep", "\n").text(scratch).select(*landing.LINE_COLUMNS)
+    lines = landing.numbered_lines(raw)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = batch_files(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    assert [tuple(r) for r in batch_files(lines).collect()] == [("equipments_1.csv", "a,b", True)]
